@@ -1,0 +1,28 @@
+"""Named query boxes and pairs of them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+ZONE_DDL = "zone_id string, zone_rank int, lat_min double, lat_max double, lon_min double, lon_max double"
+
+# The five named boxes of the original load test, in rank order:
+# (id, rank, lat_min, lat_max, lon_min, lon_max), in degrees.
+DEFAULT_ZONES = [
+    ("Z1", 1, -33.445, -33.420, -70.640, -70.600),
+    ("Z2", 2, -33.420, -33.390, -70.600, -70.550),
+    ("Z3", 3, -33.530, -33.490, -70.790, -70.740),
+    ("Z4", 4, -33.460, -33.430, -70.670, -70.630),
+    ("Z5", 5, -33.470, -33.430, -70.810, -70.760),
+]
+
+
+def read_zones(spark: SparkSession, path: str | None = None) -> DataFrame:
+    """A zone table from Parquet, or the five default zones when no path is given."""
+    if path is None:
+        return spark.createDataFrame(DEFAULT_ZONES, ZONE_DDL)
+    return spark.read.parquet(path).select("zone_id", "zone_rank", "lat_min", "lat_max", "lon_min", "lon_max")
+
+
+def read_zone_pairs(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select("zone_id", "zone_b_id")
