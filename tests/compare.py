@@ -42,7 +42,7 @@ def _norm(v):
     if isinstance(v, float):
         return v
     if isinstance(v, int):
-        return float(v)
+        return v
     try:
         import decimal
 
@@ -56,10 +56,10 @@ def _norm(v):
 def _sort_key(v):
     if v is None:
         return (0, "")
-    if isinstance(v, float):
-        if math.isnan(v):
-            return (1, "nan")
-        return (1, f"{v:.6e}")
+    if isinstance(v, (int, float)) and not isinstance(v, bool):
+        if isinstance(v, float) and math.isnan(v):
+            return (1, math.inf)
+        return (1, float(f"{v:.12g}"))
     if isinstance(v, tuple):
         return (2, tuple(_sort_key(x) for x in v))
     return (3, str(v))
@@ -68,7 +68,10 @@ def _sort_key(v):
 def _close(a, b) -> bool:
     if a is None or b is None:
         return a is None and b is None
-    if isinstance(a, float) and isinstance(b, float):
+    if isinstance(a, int) and isinstance(b, int) and not isinstance(a, bool) and not isinstance(b, bool):
+        return a == b
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool) and not isinstance(b, bool):
+        a, b = float(a), float(b)
         if math.isnan(a) or math.isnan(b):
             return math.isnan(a) and math.isnan(b)
         return math.isclose(a, b, rel_tol=REL_TOL, abs_tol=ABS_TOL)
