@@ -41,6 +41,7 @@ def spark() -> SparkSession:
         SparkSession.builder.master("local[8]")
         .appName("zonekit-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "8g")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
@@ -50,3 +51,17 @@ def spark() -> SparkSession:
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="zonekit-test-"))
     yield session
+
+
+@pytest.fixture(scope="session")
+def as_table(spark, tmp_path_factory):
+    """Store hand-built rows as Parquet and read them back, like a real input table."""
+    counter = {"n": 0}
+
+    def make(rows, ddl):
+        counter["n"] += 1
+        path = str(tmp_path_factory.mktemp("table") / f"t{counter['n']}.parquet")
+        spark.createDataFrame(rows, ddl).write.parquet(path)
+        return spark.read.parquet(path)
+
+    return make

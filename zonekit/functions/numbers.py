@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number with optional sign, fraction and exponent; nothing else.
-_DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
@@ -19,6 +19,21 @@ def is_finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
+# The same number with surrounding white space, the number in group 1.
+PADDED_DECIMAL_PATTERN = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$"
+
+
+def compact_double(text: Column) -> Column:
+    """``strict_double`` written so that ``text`` is read once.
+
+    The regular expression both trims and validates; only an overflow to
+    infinity needs a second look at the value.  Small expressions matter when
+    the optimizer copies them into pushed-down filters.
+    """
+    value = F.regexp_extract(text, PADDED_DECIMAL_PATTERN, 1).try_cast("double")
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
+
+
 def strict_double(text: Column) -> Column:
     """The finite double written in ``text``, or NULL.
 
@@ -27,7 +42,7 @@ def strict_double(text: Column) -> Column:
     """
     t = trim_space(text)
     value = t.try_cast("double")
-    return F.when(t.rlike(_DECIMAL_PATTERN) & is_finite(value), value)
+    return F.when(t.rlike(DECIMAL_PATTERN) & is_finite(value), value)
 
 
 def strict_int(text: Column) -> Column:

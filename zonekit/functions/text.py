@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MAX_FRACTION_DIGITS = 17
-
 
 def plain_decimal(x: Column) -> Column:
     """Shortest plain decimal that reads back to the same double, with a point.
 
-    ``0.7 -> '0.7'``, ``37.0 -> '37.0'``, ``0.0001 -> '0.0001'``.  The fewest
-    fraction digits (at least one) whose decimal rounds back to ``x`` are kept.
-    Values that no ``decimal(38, p)`` can hold fall back to Spark's text.
+    ``0.7 -> '0.7'``, ``37.0 -> '37.0'``, ``0.0001 -> '0.0001'``: the fewest
+    fraction digits (1 to 17) whose ``%.Nf`` text parses back to ``x``.  A value
+    no such text can hold (tiny subnormals) falls back to Spark's own text.
     """
-    candidates = []
-    for p in range(1, _MAX_FRACTION_DIGITS + 1):
-        dec = x.try_cast(f"decimal(38,{p})")
-        candidates.append(F.when(dec.try_cast("double") == x, dec.cast("string")))
-    return F.when(x.isNull(), F.lit(None).cast("string")).otherwise(F.coalesce(*candidates, x.cast("string")))
+    candidates = F.transform(
+        F.sequence(F.lit(1), F.lit(17)),
+        lambda p: F.call_function("format_string", F.concat(F.lit("%."), p.cast("string"), F.lit("f")), x),
+    )
+    first = F.try_element_at(F.filter(candidates, lambda s: s.try_cast("double") == x), F.lit(1))
+    return F.when(x.isNotNull(), F.coalesce(first, x.cast("string")))

@@ -71,7 +71,7 @@ def zone_summary(buildings: DataFrame, zones: DataFrame, confidence_min: float =
             "zone_id",
             "zone_rank",
             n.alias("n"),
-            F.when(n == 0, F.lit(0.0)).otherwise(F.col("_area_sum") / F.col("_area_n")).alias("avg_area"),
+            F.when(n == 0, F.lit(0.0)).when(F.col("_area_n") > 0, F.col("_area_sum") / F.col("_area_n")).alias("avg_area"),
             F.coalesce(F.col("_area_sum"), F.lit(0.0)).alias("total_area"),
             F.col("area_km2"),
             density(n, F.col("area_km2")).alias("density_per_km2"),
