@@ -71,9 +71,16 @@ def parse_requests(raw: DataFrame) -> DataFrame:
     * ``bins`` (q5): 5 when absent, else an integer in digits from 1 to 1000.
     * A row with an error has NULL boxes, threshold and bins.
     """
-    d = raw.dropDuplicates(["request_id"]).select(
-        "request_id", "ts", F.lower(trim_space(F.col("query_type"))).alias("query_type"), "params"
-    )
+    return type_requests(raw.dropDuplicates(["request_id"]))
+
+
+def type_requests(raw: DataFrame) -> DataFrame:
+    """Type and validate each raw row as ``parse_requests`` does, without removing repeats.
+
+    Row by row, so it also applies to a stream whose repeats are removed by a
+    watermarked deduplication instead.
+    """
+    d = raw.select("request_id", "ts", F.lower(trim_space(F.col("query_type"))).alias("query_type"), "params")
     staged = _number_stage(d, _KEYS + ("confidence_min",)).withColumn(
         "_p_confidence_min", F.try_element_at(F.col("params"), F.lit("confidence_min")).isNotNull()
     )

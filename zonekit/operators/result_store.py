@@ -27,7 +27,9 @@ DEFAULT_TTL_SECONDS = 3600
 STORE_COLUMNS = ("namespace", *QUESTION, "response", "computed_at", "expires_at")
 
 
-def _ts(as_of: dt.datetime | str) -> Column:
+def _ts(as_of: dt.datetime | str | Column) -> Column:
+    if isinstance(as_of, Column):
+        return as_of
     if isinstance(as_of, str):
         return F.lit(as_of).cast("timestamp")
     return F.lit(as_of)
