@@ -85,6 +85,9 @@ def answer_with_store(
     stored row.  Callers should materialise ``responses`` before appending
     ``new_rows``, so a lazy re-read cannot see its own answers.
     """
+    # Continue from written typed requests: the plan then starts from a scan,
+    # which keeps the optimizer from folding a tiny input into every expression.
+    parsed = materialize(parsed)
     valid = parsed.where(F.col("error").isNull()).alias("r")
     fresh = newest_fresh(store, as_of, namespace).alias("s")
     looked = valid.join(fresh, question_match(valid, fresh), "left").select(
