@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonekit.llm.columns import keep_table
+
 MARGINS = ("source", "lang", "topic")
 #: Target shares are natural shares to this power: large groups are toned down.
 TEMPERATURE = 0.7
@@ -33,12 +35,15 @@ def describe_documents(docs: DataFrame) -> DataFrame:
     hashes = F.transform(
         F.filter("_words", lambda w: F.length(w) >= TOPIC_WORD_CHARS), lambda w: F.pmod(F.xxhash64(w), F.lit(TOPICS)).cast("int")
     )
-    counts = [F.struct(F.size(F.filter("_hashes", lambda h, t=t: h == t)).alias("n"), F.lit(-t).alias("t")) for t in range(TOPICS)]
+
+    def count(topic: int) -> Column:
+        return F.struct(F.size(F.filter("_hashes", lambda h: h == topic)).alias("n"), F.lit(-topic).alias("t"))
+
     return (
         docs.withColumn("_words", words)
         .withColumn("n_tokens", F.size("_words").cast("long"))
         .withColumn("_hashes", hashes)
-        .withColumn("topic", (-F.array_max(F.array(*counts))["t"]).cast("string"))
+        .withColumn("topic", (-F.array_max(F.array(*map(count, range(TOPICS))))["t"]).cast("string"))
         .drop("_words", "_hashes")
     )
 
@@ -47,7 +52,8 @@ def tempered_targets(cells: DataFrame, margin: str) -> DataFrame:
     """Target share of each value of a margin: its natural share, tempered."""
     totals = cells.groupBy(margin).agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
     powered = totals.select(margin, F.pow("tokens", F.lit(TEMPERATURE)).alias("power"))
-    return powered.join(powered.agg(F.sum("power").alias("all"))).select(margin, (F.col("power") / F.col("all")).alias("target"))
+    total = powered.agg(F.sum("power")).first()[0] or 1.0
+    return powered.select(margin, (F.col("power") / total).alias("target"))
 
 
 def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
@@ -57,17 +63,21 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     without a target, and a cell without tokens, gets no weight.  Where the
     targets contradict each other the last margin holds.
     """
-    cells = cells.where("tokens > 0").withColumn("weight", F.col("tokens").cast("double")).checkpoint()
-    targets = {margin: table.checkpoint() for margin, table in targets.items()}
+    cells = cells.where("tokens > 0").withColumn("weight", F.col("tokens").cast("double"))
+    targets = {margin: keep_table(table, f"{margin}-targets") for margin, table in targets.items()}
     for _ in range(MAX_ROUNDS):
-        worst = []
+        cells = cells.withColumn("_off", F.lit(0.0))
         for margin, target in targets.items():
             now = cells.groupBy(margin).agg(F.sum("weight").alias("_now"))
             factors = now.join(target, margin).select(margin, (F.col("target") / F.col("_now")).alias("_factor"))
-            cells = cells.join(factors, margin).withColumn("weight", F.col("weight") * F.col("_factor")).checkpoint()
-            worst.append(cells.agg(F.max(F.abs(F.col("_factor") - 1))).first()[0] or 0.0)
+            cells = cells.join(factors, margin).withColumns(
+                {"weight": F.col("weight") * F.col("_factor"), "_off": F.greatest("_off", F.abs(F.col("_factor") - 1))}
+            )
             cells = cells.drop("_factor")
-        if max(worst) < TOLERANCE:
+        cells = keep_table(cells, "raked-cells")
+        worst = cells.agg(F.max("_off")).first()[0] or 0.0
+        cells = cells.drop("_off")
+        if worst < TOLERANCE:
             break
     return cells
 
@@ -88,12 +98,12 @@ def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, seed: int
     keys = {f"_{m}": F.coalesce(F.col(m).cast("string"), F.lit(UNKNOWN)) for m in MARGINS}
     named = docs.withColumns(keys)
     cells = named.groupBy(*(F.col(f"_{m}").alias(m) for m in MARGINS)).agg(F.sum("n_tokens").alias("tokens"))
-    cells = cells.checkpoint()
+    cells = keep_table(cells, "token-cells")
     fitted = rake(cells, targets or {m: tempered_targets(cells, m) for m in MARGINS})
     rates = fitted.withColumn("_rate", F.col("weight") / F.col("tokens"))
-    highest = rates.agg(F.max("_rate").alias("_most"))
-    rates = rates.join(highest).select(
-        *(F.col(m).alias(f"_{m}") for m in MARGINS), F.col("weight").alias("_weight"), (F.col("_rate") / F.col("_most")).alias("_probability")
+    highest = rates.agg(F.max("_rate")).first()[0] or 1.0
+    rates = rates.select(
+        *(F.col(m).alias(f"_{m}") for m in MARGINS), F.col("weight").alias("_weight"), (F.col("_rate") / highest).alias("_probability")
     )
     probability = F.when(F.col("n_tokens") > 0, F.coalesce("_probability", F.lit(0.0))).otherwise(F.lit(0.0))
     return (

@@ -1,34 +1,42 @@
-"""Main text of web pages by markup and by comparison with the nearest page.
-
-Markup that names its role decides most lines: what lies in an article is text,
-what lies in menus, footers, forms or adverts is not.  Pages without an article
-are compared with the page of the same host whose URL path is nearest in sorted
-order: lines that both share, in the same order, belong to the site's template.
+"""Main text of web pages by comparison with the nearest page of the same site.
+
+Pages of one host are ordered by URL path, and the visible lines of each page are
+aligned with those of its neighbour by their longest common subsequence.  Lines
+that both pages share, in the same order, belong to the site's template and are
+deleted.  Markup that names its role has the last word: lines in an article are
+text even if a near copy of it lies beside it, and lines in menus, footers,
+forms or adverts are not text even if no other page has them.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonekit.llm.columns import arrow_column
 from zonekit.llm.neighbours import with_next
 
+#: What markup says about a line.
+UNNAMED, ARTICLE, FURNITURE, UNSEEN = range(4)
+
 CONTENT = frozenset(("article", "main"))
-#: Elements that never hold main text, and such that do so only inside an article.
-UNSEEN = frozenset("head script style noscript template svg iframe object select textarea button form nav aside footer dialog".split())
+#: Elements that hold nothing a reader sees as text, and such that never hold main text.
+HIDDEN = frozenset("head noscript template svg iframe object select textarea button dialog".split())
+ASIDE = frozenset("form nav aside footer".split())
+#: Elements that hold main text only inside an article.
 SITE_ONLY = frozenset(("header",))
-NAMED_UNSEEN = re.compile(
+ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|banner|cookies?|consent|notices?|newsletter|popup|modal|menu|navigation|nav|navbar|sidebar|"
     r"breadcrumbs?|comments?|disqus|footer|share|social|related|promo\w*)(?:$|[\s_-])",
     re.IGNORECASE,
 )
-UNSEEN_ROLES = frozenset(("navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert"))
+ASIDE_ROLES = frozenset(("navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert"))
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that run on within a line; any other one starts a new block.
@@ -36,141 +44,160 @@ INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter output q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
-CUT_TAG = re.compile(r"<[A-Za-z/!][^<>]*\Z")
-LINE_SPACE = re.compile(r"\s+")
-
-
-class _Blocks(HTMLParser):
-    """Collects the text blocks of a page in ``article`` and, outside of articles, in ``loose``."""
-
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.article: list[str] = []
-        self.loose: list[str] = []
-        self.open: list[tuple[str, bool, bool]] = []  # tag, unseen, in an article
-        self.words: list[str] = []
-
-    def state(self) -> tuple[bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False)
-
-    def end_block(self) -> None:
-        line = LINE_SPACE.sub(" ", "".join(self.words)).strip()
-        self.words = []
+#: Comments, scripts and styles with their content, tags, and a tag that the end of the page cuts off.
+MARKUP = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<(script|style)\b.*?(?:</\1\s*>|\Z)"
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/<>]*)(?P<attributes>(?:\"[^\"]*+\"|'[^']*+'|[^'\">])*+)>"
+    r"|</?[a-z][^<>]*(?:>|\Z)"
+    r"|<[!?/][^<>]*(?:>|\Z)",
+    re.IGNORECASE | re.DOTALL,
+)
+NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+
+
+def _role(tag: str, attributes: str, around: int) -> int:
+    """What an element says about its lines, given what the element around it says."""
+    if around >= FURNITURE:
+        return max(around, UNSEEN if tag in HIDDEN else around)
+    if tag in HIDDEN:
+        return UNSEEN
+    if tag in ASIDE or tag in SITE_ONLY and around != ARTICLE:
+        return FURNITURE
+    if attributes and tag not in ("html", "body") and tag not in CONTENT:
+        for name, *values in NAMES.findall(attributes):
+            value = "".join(values)
+            if value.lower() in ASIDE_ROLES if name.lower() == "role" else ASIDE_NAMES.search(value):
+                return FURNITURE
+    return ARTICLE if tag in CONTENT else around
+
+
+def page_lines(html: str | None) -> tuple[list[str], list[int]]:
+    """The visible lines of a page, and what markup says about each.
+
+    A line is the text of one block with character references decoded and white
+    space turned into single spaces.
+    """
+    html = html or ""
+    lines: list[str] = []
+    roles: list[int] = []
+    words: list[str] = []
+    open_elements: list[tuple[str, int]] = [("", UNNAMED)]
+    role, position = UNNAMED, 0
+
+    def end_line() -> None:
+        line = " ".join("".join(words).split())
+        words.clear()
         if line:
-            (self.article if self.state()[1] else self.loose).append(line)
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+            lines.append(line)
+            roles.append(role)
+
+    for markup in MARKUP.finditer(html):
+        if markup.start() > position and role != UNSEEN:
+            words.append(unescape(html[position : markup.start()]))
+        position = markup.end()
+        if not markup["tag"]:
+            continue
+        tag = markup["tag"].lower()
         if tag not in INLINE:
-            self.end_block()
+            end_line()
         if tag in VOID:
             if tag == "br":
-                self.words.append(" ")
-            return
-        unseen, inside = self.state()
-        named = dict(attrs)
-        if not unseen:
-            names = f"{named.get('class') or ''} {named.get('id') or ''}"
-            unseen = (
-                tag in UNSEEN
-                or tag in SITE_ONLY and not inside
-                or named.get("role") in UNSEEN_ROLES
-                or tag not in ("html", "body", *CONTENT) and bool(NAMED_UNSEEN.search(names))
-            )
-        self.open.append((tag, unseen, inside or tag in CONTENT and not unseen))
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag not in INLINE:
-            self.end_block()
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth][0] == tag:
-                del self.open[depth:]
-                break
-
-    def handle_data(self, data: str) -> None:
-        if not self.state()[0]:
-            self.words.append(data)
-
-
-def page_blocks(html: str | None) -> tuple[list[str], list[str]]:
-    """Text blocks inside articles, and blocks outside that no markup rules out."""
-    parser = _Blocks()
-    parser.feed(CUT_TAG.sub("", html or ""))
-    parser.close()
-    parser.end_block()
-    return parser.article, parser.loose
+                words.append(" ")
+        elif markup["end"]:
+            for depth in range(len(open_elements) - 1, 0, -1):
+                if open_elements[depth][0] == tag:
+                    del open_elements[depth:]
+                    role = open_elements[-1][1]
+                    break
+        else:
+            role = _role(tag, markup["attributes"], role)
+            open_elements.append((tag, role))
+    if role != UNSEEN:
+        words.append(unescape(html[position:]))
+    end_line()
+    return lines, roles
 
 
-def shared_lines(lines: Sequence[str], other: Sequence[str]) -> set[int]:
+def shared_lines(lines: Sequence, other: Sequence) -> set[int]:
     """Positions in ``lines`` of a longest common subsequence with ``other``.
 
     Each row of the usual table is one large number with a bit for each line, so
-    long pages need little time and memory.
+    long pages need little time and memory.  Lines that only one page has cannot
+    be shared and are left out first.
     """
-    places: dict[str, int] = {}
-    for i, line in enumerate(lines):
-        places[line] = places.get(line, 0) | 1 << i
-    full = (1 << len(lines)) - 1
+    common = set(lines).intersection(other)
+    held = [i for i, line in enumerate(lines) if line in common]
+    other = [line for line in other if line in common]
+    places: dict = {}
+    for bit, i in enumerate(held):
+        places[lines[i]] = places.get(lines[i], 0) | 1 << bit
+    full = (1 << len(held)) - 1
     row, rows = full, []
     for line in other:
-        match = row & places.get(line, 0)
+        match = row & places[line]
         row = (row + match | row - match) & full
         rows.append(row)
-    found, i, j = set(), len(lines) - 1, len(other) - 1
+    found, i, j = set(), len(held) - 1, len(other) - 1
     while i >= 0 and j >= 0:
         if rows[j] >> i & 1:
             i -= 1
         elif j and not rows[j - 1] >> i & 1:
             j -= 1
         else:
-            found.add(i)
+            found.add(held[i])
             i, j = i - 1, j - 1
     return found
 
 
-def own_lines(lines: Column, other: Column) -> Column:
-    """The lines that are not shared, in order, with those of another page (null: none)."""
+def line_codes(lines: list[str]) -> list[int]:
+    """A signed 64-bit hash of each line."""
+    return [xxhash.xxh3_64_intdigest(line) - (1 << 63) for line in lines]
 
-    def of(pages: pa.Array, others: pa.Array) -> pa.Array:
-        rows = []
-        for page, neighbour in zip(pages.to_pylist(), others.to_pylist(), strict=True):
-            shared = shared_lines(page, neighbour or [])
-            rows.append([line for i, line in enumerate(page) if i not in shared])
-        return pa.array(rows, pa.list_(pa.string()))
 
-    return arrow_column(of, pa.list_(pa.string()))(lines, other)
+def own_text(html: str | None, other: list[int]) -> str:
+    """The lines of a page's article and those unnamed ones that ``other``, its neighbour's codes, lacks."""
+    lines, roles = page_lines(html)
+    shared = shared_lines(line_codes(lines), other)
+    return "\n".join(line for i, line in enumerate(lines) if roles[i] == ARTICLE or roles[i] == UNNAMED and i not in shared)
 
 
-def _blocks(html: Column) -> Column:
-    lines = pa.list_(pa.string())
+def _codes(pages: pa.Array) -> pa.Array:
+    return pa.array([line_codes(page_lines(page.as_py())[0]) for page in pages], pa.list_(pa.int64()))
 
-    def of(pages: pa.Array) -> pa.Array:
-        found = [page_blocks(page.as_py()) for page in pages]
-        return pa.StructArray.from_arrays([pa.array([f[i] for f in found], lines) for i in (0, 1)], ["article", "loose"])
 
-    return arrow_column(of, pa.struct([("article", lines), ("loose", lines)]))(html)
+def _texts(pages: pa.Array, others: pa.Array) -> pa.Array:
+    return pa.array([own_text(page.as_py(), other.as_py() or []) for page, other in zip(pages, others, strict=True)], pa.string())
+
+
+def nearest_pages(pages: DataFrame) -> DataFrame:
+    """``page_id``, ``version`` and ``other``, the line codes of the nearest page of the same host.
+
+    That is the next page in order of URL path and id, for the last page of a host
+    the one before it.  The only page of a host has no row.
+    """
+    parts = [F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z]+://)?([^/?#]*)([^?#]*)", i) for i in (1, 2)]
+    ordered = with_next(
+        pages.select(parts[0].alias("host"), parts[1].alias("path"), "page_id", "version", arrow_column(_codes, pa.list_(pa.int64()))("html").alias("codes"))
+    )
+    pairs = ordered.where("this.host = next.host")
+    both = [
+        pairs.select(f"{page}.page_id", f"{page}.version", F.struct(F.lit(rank).alias("rank"), F.col(f"{other}.codes").alias("codes")).alias("near"))
+        for rank, (page, other) in enumerate((("this", "next"), ("next", "this")))
+    ]
+    nearest = both[0].unionByName(both[1]).groupBy("page_id", "version").agg(F.min("near").alias("near"))
+    return nearest.select("page_id", "version", F.col("near.codes").alias("other"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url`` and ``text`` of each page.
+    """``page_id``, ``url`` and ``text`` of each row of ``pages``.
 
-    Blocks of text are joined by line feeds, white space inside a block is one
-    space.  A null or empty page has an empty text.  A page without an article is
-    compared with the next one of its host in order of path and id, the last of a
-    host with none but its text stays whole; so does that of a page without an id.
+    Blocks of text are joined by line feeds.  A null or empty page has an empty
+    text.  A page that is alone on its host is judged by markup only.  Repeated
+    rows are one page when neighbours are sought, and each gets the same text.
     """
-    columns = pages.select("page_id", "url", "html")
-    with_article = F.coalesce(F.col("html").rlike("(?i)<(article|main)[\\s>]"), F.lit(False))
-    marked = columns.where(with_article).select("page_id", "url", _blocks(F.col("html")).alias("b"))
-    marked = marked.select("page_id", "url", F.when(F.size("b.article") > 0, F.col("b.article")).otherwise(F.col("b.loose")).alias("lines"))
-
-    bare = columns.where(~with_article)
-    parts = F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-z]+://)?([^/?#]*)([^?#]*)", 1)
-    path = F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-z]+://)?([^/?#]*)([^?#]*)", 2)
-    order = with_next(bare.where("page_id is not null").select(parts.alias("host"), path.alias("path"), "page_id"))
-    nearest = order.where("this.host = next.host").select(F.col("this.page_id").alias("_page"), F.col("next.page_id").alias("_near"))
-    nearest = nearest.groupBy("_page").agg(F.min("_near").alias("_near"))
-    loose = bare.select("page_id", "url", _blocks(F.col("html"))["loose"].alias("lines"))
-    others = loose.where("page_id is not null").groupBy(F.col("page_id").alias("_near")).agg(F.min("lines").alias("_other"))
-    compared = loose.join(nearest, loose["page_id"] == F.col("_page"), "left").join(others, "_near", "left")
-    compared = compared.select("page_id", "url", own_lines(F.col("lines"), F.col("_other")).alias("lines"))
-    return marked.unionByName(compared).select("page_id", "url", F.array_join("lines", "\n").alias("text"))
+    version = F.xxhash64("url", "html")
+    texts = pages.select("page_id", "url", "html", version.alias("version"))
+    near = nearest_pages(texts).select(F.col("page_id").alias("_page"), F.col("version").alias("_version"), "other")
+    joined = texts.join(near, F.col("page_id").eqNullSafe(F.col("_page")) & (F.col("version") == F.col("_version")), "left")
+    return joined.select("page_id", "url", arrow_column(_texts, pa.string())("html", "other").alias("text"))
