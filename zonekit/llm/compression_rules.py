@@ -28,8 +28,9 @@ CHUNK_BYTES = 4096
 #: Most chunks, in percent, that may lie outside the chunk band.
 MAX_ODD_CHUNK_PERCENT = 50
 #: (bytes from which it holds, lowest ratio, highest ratio) of original to compressed size.
-BANDS = ((0, 1.05, 2.4), (1_000, 1.3, 2.8), (4_000, 1.5, 3.2), (16_000, 1.6, 3.6), (64_000, 1.6, 4.0))
-CHUNK_BAND = (1.3, 3.0)
+#: The highest ratios lie about 6 % above those of the most regular prose of each length.
+BANDS = ((0, 1.05, 2.1), (700, 1.2, 2.2), (1_500, 1.4, 2.35), (3_000, 1.5, 2.5), (8_000, 1.6, 2.65), (32_000, 1.6, 2.8), (128_000, 1.6, 3.1))
+CHUNK_BAND = (1.3, 2.5)
 
 _FIELDS = [
     ("n_words", pa.int64()),

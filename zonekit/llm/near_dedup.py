@@ -1,10 +1,12 @@
 """Near-duplicate documents by a forest of sorted MinHash signatures.
 
 Every document's set of word shingles gets one MinHash signature for each tree.
-Documents whose signatures share a long enough prefix in some tree's order form
-a region, and all members of a region are compared on their full sets.  Documents
-with equal sets are one node from the start, regions with the same members are
-compared once, and a dense region is cut into blocks that are compared pair by
+In a tree's sorted order, signatures with a common prefix are neighbours and form
+a region.  The length of that prefix adapts to the region: a short one where few
+documents lie, which finds more distant copies, and a longer one where many do.
+All members of a region are compared on their full sets.  Documents with equal
+sets are one node from the start, regions with the same members are compared
+once, and a region that stays dense is cut into blocks that are compared pair by
 pair of blocks, so no task holds more than two blocks.
 """
 
@@ -25,9 +27,11 @@ from zonekit.llm.components import connected_components
 SHINGLE_WORDS = 5
 #: Documents are linked when their sets overlap by at least this many percent of their union.
 MIN_PERCENT = 85
-#: At 85 % likeness a pair shares no region once in ten thousand times.
+#: At 85 % likeness a pair shares no region of the longest prefix once in ten thousand times.
 TREES = 20
-PREFIX = 6
+SHORT_PREFIX, PREFIX = 4, 6
+#: Documents in a region of the short prefix from which the longer one is used.
+CROWDED = 50
 #: Documents and shingles in one block of a dense region.
 BLOCK_DOCS = 1_500
 BLOCK_SHINGLES = 2_000_000
@@ -59,26 +63,38 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(mixed)
 
 
-def region_keys(codes: np.ndarray) -> list[int]:
-    """One key for each tree: the hash of the signature's prefix in that tree."""
+def region_keys(codes: np.ndarray) -> list[tuple[int, int]]:
+    """Hashes of the short and the long prefix of the signature in each tree."""
     lowest = np.full(TREES * PREFIX, np.iinfo(np.uint64).max, np.uint64)
     for i in range(0, len(codes), STEP):
         np.minimum(lowest, ((codes[i : i + STEP] ^ _TREE_MASKS) * _TREE_FACTORS).min(axis=1), out=lowest)
     prefixes = lowest.reshape(TREES, PREFIX)
-    return [int(np.uint64(xxhash.xxh3_64_intdigest(p.tobytes(), seed=tree)).view(np.int64)) for tree, p in enumerate(prefixes)]
+
+    def key(prefix: np.ndarray, tree: int) -> int:
+        return xxhash.xxh3_64_intdigest(prefix.tobytes(), seed=tree) - (1 << 63)
+
+    return [(key(p[:SHORT_PREFIX], tree), key(p, tree)) for tree, p in enumerate(prefixes)]
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, nodes, keys = [], [], []
+        sizes, nodes, short, long = [], [], [], []
         for text in batch["text"]:
             codes = shingles(text.as_py())
             sizes.append(len(codes))
             nodes.append(xxhash.xxh3_128_digest(codes.tobytes()) if len(codes) else None)
-            keys.append(region_keys(codes) if len(codes) else [])
+            keys = region_keys(codes) if len(codes) else []
+            short.append([key for key, _ in keys])
+            long.append([key for _, key in keys])
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["version"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-            ["doc_id", "version", "n_shingles", "node", "keys"],
+            [
+                batch["doc_id"],
+                batch["version"],
+                pa.array(sizes, pa.int64()),
+                pa.array(nodes, pa.binary()),
+                *(pa.array(keys, pa.list_(pa.int64())) for keys in (short, long)),
+            ],
+            ["doc_id", "version", "n_shingles", "node", "short_keys", "long_keys"],
         )
 
 
@@ -125,9 +141,15 @@ def _compare_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _comparisons(described: DataFrame) -> DataFrame:
     """One row for each node and each comparison it takes part in: node, its text's row, task."""
-    first = F.min(F.struct("doc_id", "version", "n_shingles", "keys")).alias("first")
+    first = F.min(F.struct("doc_id", "version", "n_shingles", "short_keys", "long_keys")).alias("first")
     nodes = described.where("node is not null").groupBy("node").agg(first).select("node", "first.*")
-    places = nodes.select("node", "doc_id", "version", "n_shingles", F.posexplode("keys").alias("tree", "key"))
+    both = F.posexplode(F.arrays_zip("short_keys", "long_keys")).alias("tree", "keys")
+    places = nodes.select("node", "doc_id", "version", "n_shingles", both)
+    crowded = places.groupBy("tree", F.col("keys.short_keys").alias("short")).agg(F.count("*").alias("members"))
+    crowded = crowded.where(F.col("members") > CROWDED).select(F.col("tree").alias("t"), "short")
+    places = places.join(crowded, (F.col("tree") == F.col("t")) & (F.col("keys.short_keys") == F.col("short")), "left")
+    key = F.when(F.col("t").isNull(), F.col("keys.short_keys")).otherwise(F.col("keys.long_keys"))
+    places = keep_table(places.select("node", "doc_id", "version", "n_shingles", "tree", key.alias("key")), "signature-places")
     regions = places.groupBy("tree", "key").agg(
         F.count("*").alias("members"),
         F.sum("n_shingles").alias("shingles"),
@@ -161,7 +183,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     null text; it tells apart rows that share an id.
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
-    schema = "doc_id long, version long, n_shingles long, node binary, keys array<long>"
+    schema = "doc_id long, version long, n_shingles long, node binary, short_keys array<long>, long_keys array<long>"
     described = keep_table(texts.mapInArrow(_describe, schema), "shingle-signatures")
     known = described.where("doc_id is not null")
     compared = texts.join(_comparisons(known), ["doc_id", "version"]).select("task", "node", "text")
