@@ -36,16 +36,6 @@ def box_key(lat_min: Column, lat_max: Column, lon_min: Column, lon_max: Column)
     return F.concat_ws("_", plain_decimal(lat_min), plain_decimal(lat_max), plain_decimal(lon_min), plain_decimal(lon_max))
 
 
-def box_struct(lat_min: Column, lat_max: Column, lon_min: Column, lon_max: Column) -> Column:
-    """The bounds as the ``box`` struct used by requests and the result store."""
-    return F.struct(
-        lat_min.cast("double").alias("lat_min"),
-        lat_max.cast("double").alias("lat_max"),
-        lon_min.cast("double").alias("lon_min"),
-        lon_max.cast("double").alias("lon_max"),
-    )
-
-
 def struct_key(box: Column) -> Column:
     """``box_key`` of a box struct."""
     return box_key(box["lat_min"], box["lat_max"], box["lon_min"], box["lon_max"])

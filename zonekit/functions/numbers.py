@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number with optional sign, fraction and exponent; nothing else.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
@@ -15,18 +13,15 @@ def trim_space(text: Column) -> Column:
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 
-def is_finite(x: Column) -> Column:
-    return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
-
-
-# The same number with surrounding white space, the number in group 1.
+# A decimal number with surrounding white space, the number in group 1.
 PADDED_DECIMAL_PATTERN = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$"
 
 
 def compact_double(text: Column) -> Column:
-    """``strict_double`` written so that ``text`` is read once.
+    """The finite double written in ``text``, or NULL; ``text`` is read once.
 
-    The regular expression both trims and validates; only an overflow to
+    White space around the number is ignored; ``12,5``, ``abc``, ``nan``, ``inf``,
+    an empty text and values that overflow to infinity give NULL.  The regular expression both trims and validates; only an overflow to
     infinity needs a second look at the value.  Small expressions matter when
     the optimizer copies them into pushed-down filters.
     """
@@ -34,17 +29,6 @@ def compact_double(text: Column) -> Column:
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
-def strict_double(text: Column) -> Column:
-    """The finite double written in ``text``, or NULL.
-
-    White space around the number is ignored; ``12,5``, ``abc``, ``nan``,
-    ``inf``, an empty text and values that overflow to infinity give NULL.
-    """
-    t = trim_space(text)
-    value = t.try_cast("double")
-    return F.when(t.rlike(DECIMAL_PATTERN) & is_finite(value), value)
-
-
 def strict_int(text: Column) -> Column:
     """The integer written in digits (optional sign) in ``text``, or NULL."""
     t = trim_space(text)

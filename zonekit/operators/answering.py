@@ -5,8 +5,7 @@ All questions of a batch are answered together: their distinct boxes become
 one ``zone_join`` pairs every task with the buildings inside its box, and a
 single grouped aggregate yields each task's count, area sum, known-area count
 and bucket counts.  Responses are then assembled per question from one or two
-task rows, so a question asked a million times is computed once, and a box
-asked with several thresholds is scanned once.
+task rows, so a question asked a million times is computed once.
 """
 
 from __future__ import annotations
@@ -18,20 +17,21 @@ from zonekit.functions.geometry import box_area_km2, density
 from zonekit.functions.histogram import bucket_edge, bucket_of
 from zonekit.operators.requests import QUESTION, question_match
 from zonekit.operators.spatial import zone_join
-from zonekit.session import shared_dir
+from zonekit.session import new_output_dir
 
 _BOUNDS = ("lat_min", "lat_max", "lon_min", "lon_max")
 _JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the files.
+    """Write ``df`` to the shared folder and continue from the files.
 
-    Used on small intermediate tables (distinct questions) whose lineage would
-    otherwise be re-optimised and re-run by every size check downstream.
+    Used on intermediate tables (distinct questions, their aggregates and answers)
+    that several later steps read and that must not be computed again for each.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    folder = new_output_dir(df.sparkSession, "step")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def _task(box: Column, kind: str, param: Column) -> Column:
@@ -106,7 +106,7 @@ def answer_questions(buildings: DataFrame, questions: DataFrame) -> DataFrame:
     zona_a_density, zona_b_density, winner}``; Q5 ``{consulta, histograma}``
     with one ``{bucket, min, max, count}`` per bucket, ``[]`` for an empty box.
     """
-    stats = task_stats(buildings, questions)
+    stats = materialize(task_stats(buildings, questions))
     sa = stats.select(
         F.col("_task").alias("_ta"),
         F.col("n").alias("_na"),
@@ -182,12 +182,12 @@ def answer_requests(buildings: DataFrame, parsed: DataFrame) -> DataFrame:
     )
 
 
-def logged_questions(resolved: DataFrame, default_bins: int = 5, max_bins: int = 1000) -> DataFrame:
+def logged_questions(resolved: DataFrame, default_bins: int = 5) -> DataFrame:
     """Questions of logged requests whose zones were resolved to boxes.
 
     Q1-Q4 use the logged threshold, Q5 the logged bins (``default_bins`` when
     NULL).  Unknown zones, a Q4 without a second zone, an unknown query type
-    or bins outside 1..``max_bins`` give an ``error``.
+    or bins below 1 give an ``error``.
     """
     qt = F.col("query_type")
     is_q4 = qt == "q4"
@@ -197,7 +197,7 @@ def logged_questions(resolved: DataFrame, default_bins: int = 5, max_bins: int =
         F.col("error"),
         F.when(~qt.isin("q1", "q2", "q3", "q4", "q5"), F.lit("unknown query type")),
         F.when(is_q4 & F.col("box_b").isNull(), F.lit("missing second zone")),
-        F.when(is_q5 & ((bins < 1) | (bins > max_bins)), F.lit("invalid bins")),
+        F.when(is_q5 & (bins < 1), F.lit("invalid bins")),
         F.when(~is_q5 & F.col("confidence_min").isNull(), F.lit("missing confidence_min")),
     )
     ok = error.isNull()

@@ -241,29 +241,22 @@ def distribution_comparison(log: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def zone_demand(log: DataFrame, runs: DataFrame, zones: DataFrame, exponent: float = 1.5, max_zones: int = 100_000) -> DataFrame:
+def zone_demand(log: DataFrame, runs: DataFrame, zones: DataFrame, exponent: float = 1.5) -> DataFrame:
     """Observed share of each zone in a run's requests beside the expected share.
 
     Expected: ``1/N`` for ``uniforme`` runs, ``rank^-a / sum(rank^-a)`` for
     ``zipf`` runs, NULL otherwise.  Only the first zone of a request counts.
-    The output is every (run, zone) pair, so the zone table is broadcast after
-    its size is checked.
+    The output is every (run, zone) pair.
     """
     z = zones.select("zone_id", "zone_rank")
-    n_zones = z.count()
-    if n_zones > max_zones:
-        raise ValueError(f"{n_zones} zones exceed the limit {max_zones} for a per-run profile")
-    weights = z.agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(F.pow(F.col("zone_rank").cast("double"), -exponent)).alias("_w"),
-    )
+    n_zones, weights = z.agg(F.count(F.lit(1)), F.sum(F.pow(F.col("zone_rank").cast("double"), -exponent))).first()
     counts = distinct_requests(log).groupBy("run_id", "zone_id").agg(F.count(F.lit(1)).alias("_c"))
-    grid = runs.select("run_id", "distribution").crossJoin(F.broadcast(z.crossJoin(weights)))
+    grid = runs.select("run_id", "distribution").crossJoin(z)
     requests = F.coalesce(F.col("_c"), F.lit(0)).cast("bigint")
     total = F.sum("requests").over(Window.partitionBy("run_id"))
     expected = (
-        F.when(F.col("distribution") == "uniforme", F.lit(1.0) / F.col("_n"))
-        .when(F.col("distribution") == "zipf", F.pow(F.col("zone_rank").cast("double"), -exponent) / F.col("_w"))
+        F.when(F.col("distribution") == "uniforme", F.lit(1.0) / F.lit(n_zones))
+        .when(F.col("distribution") == "zipf", F.pow(F.col("zone_rank").cast("double"), -exponent) / F.lit(weights))
     )
     return (
         grid.join(counts, ["run_id", "zone_id"], "left")

@@ -82,8 +82,9 @@ def answer_with_store(
     aggregate that a hot question cannot skew.  Invalid requests get a NULL
     status and response.  ``new_rows`` holds one store row per computed
     question, fresh from ``as_of`` for ``ttl_seconds``; a hit never changes a
-    stored row.  Callers should materialise ``responses`` before appending
-    ``new_rows``, so a lazy re-read cannot see its own answers.
+    stored row.  Both come from the same written answers, so a stored text is the
+    text that was returned.  Callers should materialise ``responses`` before
+    appending ``new_rows``, so a lazy re-read cannot see its own answers.
     """
     # Continue from written typed requests: the plan then starts from a scan,
     # which keeps the optimizer from folding a tiny input into every expression.
@@ -98,7 +99,7 @@ def answer_with_store(
     )
     todo = looked.where(F.col("_stored").isNull()).drop("_stored")
     questions = materialize(todo.groupBy(*QUESTION).agg(F.min(F.struct("ts", "request_id")).alias("_first")))
-    answered = answer_questions(buildings, questions).alias("a")
+    answered = materialize(answer_questions(buildings, questions)).alias("a")
     t = todo.alias("t")
     computed = t.join(answered, question_match(t, answered), "inner").select(
         F.col("t.request_id").alias("request_id"),
@@ -223,7 +224,7 @@ def _box_complete(b: Column) -> Column:
     return b.isNotNull() & b["lat_min"].isNotNull() & b["lat_max"].isNotNull() & b["lon_min"].isNotNull() & b["lon_max"].isNotNull()
 
 
-def verify_store(buildings: DataFrame, store: DataFrame, default_bins: int = 5, max_bins: int = 1000) -> DataFrame:
+def verify_store(buildings: DataFrame, store: DataFrame, default_bins: int = 5) -> DataFrame:
     """Every store row with today's answer to its question and whether they match.
 
     The JSON comparison (numbers within 1e-9, key order ignored) is the one
@@ -238,7 +239,7 @@ def verify_store(buildings: DataFrame, store: DataFrame, default_bins: int = 5,
         qt.isin("q1", "q2", "q3", "q4", "q5")
         & _box_complete(F.col("box_a"))
         & (~is_q4 | _box_complete(F.col("box_b")))
-        & (~is_q5 | ((bins >= 1) & (bins <= max_bins)))
+        & (~is_q5 | (bins >= 1))
     )
     keyed = store.select(
         "*",

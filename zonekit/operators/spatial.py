@@ -15,10 +15,11 @@ equi-join, after which the exact predicate is applied:
 * The cell table is broadcast only when its row count, counted first, is under
   ``broadcast_rows``; otherwise both sides are shuffled on the cell and
   adaptive execution splits hot cells.
-* Boxes the grid cannot hold (non-finite or astronomically large bounds) are
-  joined with a broadcast nested loop, again only under a counted limit.
-* When every box is on the grid, the scan is first narrowed to the envelope of
-  the boxes with literal bounds, which Parquet can push down.
+* The grid ends far outside of the earth.  For the choice of cells, bounds and
+  positions beyond it count as lying on its edge, so boxes with infinite or
+  absurdly large bounds are cut like any other.
+* The scan is first narrowed to the envelope of the boxes with literal bounds,
+  which Parquet can push down.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ from pyspark.sql import functions as F
 
 DEFAULT_CELL_DEG = 0.01
 MAX_CELLS_PER_AXIS = 32
-BROADCAST_CELL_ROWS = 1_000_000
-MAX_WIDE_BOXES = 10_000
+# About 200 bytes each: 20 MB.
+BROADCAST_CELL_ROWS = 100_000
 _MAX_LEVEL = 40
 _GRID_LIMIT_DEG = 1.0e6
 
@@ -62,6 +63,11 @@ def _inside(prefix: str = "") -> Column:
     )
 
 
+def _on_grid(degrees: str) -> Column:
+    """A bound or position moved to the edge of the grid if it lies beyond; NaN counts as largest."""
+    return F.greatest(F.lit(-_GRID_LIMIT_DEG), F.least(F.lit(_GRID_LIMIT_DEG), F.col(degrees)))
+
+
 def _cell_sizes(cell_deg: float) -> list[float]:
     return [cell_deg * float(2**k) for k in range(_MAX_LEVEL + 1)]
 
@@ -72,7 +78,7 @@ def _axis_level(lo: str, hi: str, cell_deg: float, per_axis: int) -> Column:
     An extent ``e`` spans at most ``e / s + 1`` cells of size ``s``, so
     ``s >= e / (per_axis - 1)`` suffices: ``k = ceil(log2(e / ((per_axis - 1) * cell_deg)))``.
     """
-    ratio = (F.col(hi) - F.col(lo)) / F.lit((per_axis - 1) * cell_deg)
+    ratio = (_on_grid(hi) - _on_grid(lo)) / F.lit((per_axis - 1) * cell_deg)
     k = F.when(ratio > 1, F.ceil(F.log2(ratio))).otherwise(F.lit(0))
     return F.least(k, F.lit(_MAX_LEVEL)).cast("int")
 
@@ -98,92 +104,43 @@ def zone_join(
     if clash:
         raise ValueError(f"zone columns clash with building columns: {sorted(clash)}")
     sizes = _cell_sizes(cell_deg)
-    bounds = [F.col(c) for c in ("lat_min", "lat_max", "lon_min", "lon_max")]
-    finite = F.lit(True)
-    for b in bounds:
-        finite = finite & b.isNotNull() & ~F.isnan(b) & (F.abs(b) <= _GRID_LIMIT_DEG)
     ordered = (F.col("lat_min") <= F.col("lat_max")) & (F.col("lon_min") <= F.col("lon_max"))
     level = F.greatest(_axis_level("lat_min", "lat_max", cell_deg, max_cells_per_axis), _axis_level("lon_min", "lon_max", cell_deg, max_cells_per_axis))
-    staged = zones.withColumn("_level", F.when(finite, level))
-    grid = staged.where(F.col("_level").isNotNull() & ordered)
-    # Boxes off the grid: non-finite or beyond any level; inverted finite boxes hold nothing.
-    wide = staged.where(F.col("_level").isNull()).drop("_level")
-
-    summary = grid.agg(
-        F.collect_set("_level").alias("levels"),
-        F.min("lat_min").alias("lat_lo"),
-        F.max("lat_max").alias("lat_hi"),
-        F.min("lon_min").alias("lon_lo"),
-        F.max("lon_max").alias("lon_hi"),
-    ).first()
+    grid = zones.where(ordered).withColumn("_level", level)
+    envelope = {c: F.min(_on_grid(c)) if c.endswith("min") else F.max(_on_grid(c)) for c in ("lat_min", "lat_max", "lon_min", "lon_max")}
+    summary = grid.agg(F.collect_set("_level").alias("levels"), *(e.alias(c) for c, e in envelope.items())).first()
     levels = sorted(summary["levels"] or [])
-    n_wide = wide.count()
-    if n_wide > MAX_WIDE_BOXES:
-        raise ValueError(f"{n_wide} boxes have non-finite or huge bounds; at most {MAX_WIDE_BOXES} are supported")
-
-    parts = []
-    if levels:
-        size_of = F.element_at(F.array(*[F.lit(s) for s in sizes]), F.col("_level") + 1)
-        cells = (
-            grid.withColumn("_size", size_of)
-            .withColumn("_cy", F.explode(F.sequence(F.floor(F.col("lat_min") / F.col("_size")), F.floor(F.col("lat_max") / F.col("_size")))))
-            .withColumn("_cx", F.explode(F.sequence(F.floor(F.col("lon_min") / F.col("_size")), F.floor(F.col("lon_max") / F.col("_size")))))
-            .drop("_size")
-            .withColumnRenamed("lat_min", "_z_lat_min")
-            .withColumnRenamed("lat_max", "_z_lat_max")
-            .withColumnRenamed("lon_min", "_z_lon_min")
-            .withColumnRenamed("lon_max", "_z_lon_max")
-        )
-        n_cells = cells.count()
-        if n_cells <= broadcast_rows:
-            cells = F.broadcast(cells)
-        b = buildings
-        if n_wide == 0:
-            b = b.where(
-                (F.col("latitude") >= float(summary["lat_lo"]))
-                & (F.col("latitude") <= float(summary["lat_hi"]))
-                & (F.col("longitude") >= float(summary["lon_lo"]))
-                & (F.col("longitude") <= float(summary["lon_hi"]))
-            )
-        on_grid = (F.abs(F.col("latitude")) <= _GRID_LIMIT_DEG) & (F.abs(F.col("longitude")) <= _GRID_LIMIT_DEG)
-        keys = [
-            F.struct(
-                F.lit(k).alias("_level"),
-                F.floor(F.col("latitude") / F.lit(sizes[k])).alias("_cy"),
-                F.floor(F.col("longitude") / F.lit(sizes[k])).alias("_cx"),
-            )
-            for k in levels
-        ]
-        if len(keys) == 1:
-            b = b.where(on_grid).withColumn("_cell", keys[0])
-        else:
-            b = b.where(on_grid).withColumn("_cell", F.explode(F.array(*keys)))
-        b = b.select("*", "_cell._level", "_cell._cy", "_cell._cx").drop("_cell")
-        joined = b.join(cells, ["_level", "_cy", "_cx"], "inner").where(_inside("_z_"))
-        parts.append(joined.select(*buildings.columns, *zone_cols))
-    if n_wide:
-        joined = buildings.join(F.broadcast(wide), _inside(), "inner")
-        parts.append(joined.select(*buildings.columns, *zone_cols))
-    if not parts:
+    if not levels:
         empty = buildings.join(zones.select(*zone_cols), F.lit(False), "inner")
         return empty.select(*buildings.columns, *zone_cols)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
 
+    size_of = F.element_at(F.array(*[F.lit(s) for s in sizes]), F.col("_level") + 1)
 
-def zone_join_broadcast(buildings: DataFrame, zones: DataFrame, max_zones: int = MAX_WIDE_BOXES) -> DataFrame:
-    """Reference form of ``zone_join``: a broadcast theta join (buildings x zones).
+    def span(low: str, high: str) -> Column:
+        return F.sequence(F.floor(_on_grid(low) / F.col("_size")), F.floor(_on_grid(high) / F.col("_size")))
 
-    Cheap for a handful of zones and used to check the grid form; its cost
-    grows with the number of zones, so ``zone_join`` is the one to use.
-    """
-    n = zones.count()
-    if n > max_zones:
-        raise ValueError(f"{n} zones exceed the broadcast limit {max_zones}")
-    zone_cols = [c for c in zones.columns if c not in ("lat_min", "lat_max", "lon_min", "lon_max")]
-    z = zones
-    for c in ("lat_min", "lat_max", "lon_min", "lon_max"):
-        z = z.withColumnRenamed(c, f"_z_{c}")
-    return buildings.join(F.broadcast(z), _inside("_z_"), "inner").select(*buildings.columns, *zone_cols)
+    cells = (
+        grid.withColumn("_size", size_of)
+        .withColumn("_cy", F.explode(span("lat_min", "lat_max")))
+        .withColumn("_cx", F.explode(span("lon_min", "lon_max")))
+        .drop("_size")
+        .withColumnsRenamed({c: f"_z_{c}" for c in envelope})
+    )
+    if cells.count() <= broadcast_rows:
+        cells = F.broadcast(cells)
+    b = buildings
+    for bound, (position, edge) in zip(envelope, (("latitude", -1), ("latitude", 1), ("longitude", -1), ("longitude", 1)), strict=True):
+        if summary[bound] != edge * _GRID_LIMIT_DEG:
+            b = b.where(F.col(position) >= summary[bound] if edge < 0 else F.col(position) <= summary[bound])
+    keys = [
+        F.struct(
+            F.lit(k).alias("_level"),
+            F.floor(_on_grid("latitude") / F.lit(sizes[k])).alias("_cy"),
+            F.floor(_on_grid("longitude") / F.lit(sizes[k])).alias("_cx"),
+        )
+        for k in levels
+    ]
+    b = b.withColumn("_cell", keys[0] if len(keys) == 1 else F.explode(F.array(*keys)))
+    b = b.select("*", "_cell._level", "_cell._cy", "_cell._cx").drop("_cell")
+    joined = b.join(cells, ["_level", "_cy", "_cx"], "inner").where(_inside("_z_"))
+    return joined.select(*buildings.columns, *zone_cols)

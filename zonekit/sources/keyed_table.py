@@ -65,7 +65,7 @@ class KeyedTable:
         load = incoming.select(*cols).dropDuplicates([self.key]).checkpoint(eager=True)
         on = [self.partition_col, self.key]
         if not _has_data(self.spark, self.path):
-            load.write.mode("append").partitionBy(self.partition_col).parquet(self.path)
+            load.hint("rebalance", self.partition_col).write.mode("append").partitionBy(self.partition_col).parquet(self.path)
             return MergeResult(inserted=load.count(), updated=0)
         current = self.read()
         content = [c for c in cols if c not in on]
@@ -79,12 +79,13 @@ class KeyedTable:
             kept = current.join(touched, self.partition_col, "left_semi").join(changed.select(*on), on, "left_anti")
             rewritten = kept.select(*cols).unionByName(changed).checkpoint(eager=True)
             (
-                rewritten.write.mode("overwrite")
+                rewritten.hint("rebalance", self.partition_col)
+                .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(self.partition_col)
                 .parquet(self.path)
             )
         n_inserted = inserts.count()
         if n_inserted:
-            inserts.write.mode("append").partitionBy(self.partition_col).parquet(self.path)
+            inserts.hint("rebalance", self.partition_col).write.mode("append").partitionBy(self.partition_col).parquet(self.path)
         return MergeResult(inserted=n_inserted, updated=n_changed)

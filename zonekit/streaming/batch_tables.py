@@ -5,17 +5,19 @@ same restored state, so writing batch ``N`` into ``batch_id=N`` with overwrite
 is idempotent: a replay replaces the partial or complete earlier attempt with
 the same rows.  A streaming aggregation in update mode emits the full current
 value of each changed key, so the table's value of a key is its row in the
-highest batch that holds it.
+highest batch that holds it.  Other tables hold what each batch adds, and their
+values are sums over all batches.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonekit.sources.stored_tables import list_children
+from zonekit.sources.stored_tables import list_children, path_exists
 
 BATCH_COL = "batch_id"
 
@@ -45,6 +47,36 @@ def read_batches(spark: SparkSession, table_dir: str, ddl: str, before: int | No
     return rows
 
 
+def first_arrivals(batch: DataFrame, ledger_dir: str, ddl: str, batch_id: int, now: dt.datetime | None = None) -> DataFrame:
+    """The batch's rows whose ``request_id`` has not arrived before, once each, with ``arrived_at``.
+
+    They are kept in the ledger under ``ledger_dir``, partitioned by the UTC day of
+    ``ts``.  Copies of a request share its ``ts``, so only the days that the batch
+    touches are searched, and however late a request comes it is found new or
+    repeated.  A batch that is replayed after its rows were written gets the same
+    rows and the same ``arrived_at`` again.  ``now`` sets the time of arrival.
+    """
+    spark = batch.sparkSession
+    schema = f"{ddl}, arrived_at timestamp, day date"
+    folder = batch_folder(ledger_dir, batch_id)
+    if not path_exists(spark, f"{folder}/_SUCCESS"):
+        day = F.coalesce(F.to_date("ts"), F.lit(dt.date(1970, 1, 1)))
+        arrived = F.lit(now or dt.datetime.now(dt.timezone.utc))
+        rows = batch.dropDuplicates(["request_id"]).withColumns({"arrived_at": arrived, "day": day})
+        days = [row.day for row in rows.select("day").distinct().collect()]
+        seen = read_batches(spark, ledger_dir, schema, before=batch_id).where(F.col("day").isin(days)).select("day", "request_id")
+        new = rows.join(seen, ["day", "request_id"], "left_anti").select(*batch.columns, "arrived_at", "day")
+        new.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(folder)
+    return spark.read.schema(schema).parquet(folder).drop("day")
+
+
+def read_sums(spark: SparkSession, table_dir: str, ddl: str, keys: Sequence[str]) -> DataFrame:
+    """The sum of each value over all batches, for tables whose batches hold what they add."""
+    rows = read_batches(spark, table_dir, ddl)
+    values = [c for c in rows.columns if c not in (*keys, BATCH_COL)]
+    return rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in values))
+
+
 def read_latest(spark: SparkSession, table_dir: str, ddl: str, keys: Sequence[str]) -> DataFrame:
     """The newest row of each key: one aggregate over the written batches."""
     rows = read_batches(spark, table_dir, ddl)

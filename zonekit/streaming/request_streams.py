@@ -1,22 +1,23 @@
 """Streaming jobs over arriving raw requests and request-log rows.
 
-Every job reads Parquet files as they land in a source folder, removes
-repeated rows with a watermarked deduplication on ``(request_id, ts)`` (copies
-share ``ts``, so state for a request is dropped once the watermark passes it
-and a copy arriving after that is itself behind the watermark and ignored),
-and writes each micro-batch with ``foreachBatch`` into its own ``batch_id``
-folder.  The checkpoint folder holds offsets and state, so a stopped query
-resumes where it stopped, and a replayed batch rewrites its own folder: no
-loss and no double counting.
-
-Windowed counts run in update mode: each batch emits the full current value
-of every window it changed, including windows that receive late rows, and the
-result table keeps the newest value per window.
+Every job reads Parquet files as they land in a source folder and writes each
+micro-batch with ``foreachBatch`` into its own ``batch_id`` folder.  The checkpoint
+folder holds the offsets, so a stopped query resumes where it stopped, and a
+replayed batch rewrites its own folder: no loss and no double counting.
+
+Repeated rows are removed in one of two ways.  Hourly metrics and answers must not
+lose a request however late it comes: they look its id up in a ledger of earlier
+arrivals.  The ten-minute request rates are for live display, where requests more
+than three hours late no longer matter: they use a watermarked deduplication, whose
+state stays small, and update windows in place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import datetime as dt
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,7 +25,7 @@ from zonekit.functions.numbers import trim_space
 from zonekit.operators import result_store as rs
 from zonekit.operators.requests import type_requests
 from zonekit.sources.stored_tables import STORE_COLUMNS, STORE_DDL
-from zonekit.streaming.batch_tables import BATCH_COL, batch_folder, read_batches, read_latest, write_batch
+from zonekit.streaming.batch_tables import BATCH_COL, batch_folder, first_arrivals, read_batches, read_latest, read_sums, write_batch
 
 RAW_REQUEST_DDL = "request_id bigint, ts timestamp, query_type string, params map<string,string>"
 LOG_DDL = (
@@ -33,14 +34,10 @@ LOG_DDL = (
 )
 # Raw requests arrive up to two hours after their ts: three hours of watermark keeps all of them.
 RAW_LATENESS = "3 hours"
-# Log rows are out of time order by about a minute; an hour leaves a wide margin.
-LOG_LATENESS = "1 hour"
 
 RATE_DDL = "window_start timestamp, query_type string, requests bigint"
 MIX_DDL = "window_start timestamp, query_type string, requests bigint"
-LOG_METRICS_DDL = (
-    "window_start timestamp, requests bigint, responses bigint, hits bigint, misses bigint, mean_latency_ms double"
-)
+LOG_SUMS_DDL = "window_start timestamp, requests bigint, responses bigint, hits bigint, misses bigint, latency_ms double"
 RESPONSE_DDL = "request_id bigint, consulta string, response string, status string, error string"
 
 
@@ -48,10 +45,6 @@ def _source(spark: SparkSession, source: str, ddl: str, files_per_trigger: int)
     return spark.readStream.schema(ddl).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
 
 
-def _distinct_requests(rows: DataFrame, lateness: str) -> DataFrame:
-    return rows.withWatermark("ts", lateness).dropDuplicates(["request_id", "ts"])
-
-
 def _start(agg: DataFrame, table_dir: str, checkpoint_dir: str, output_mode: str, available_now: bool) -> StreamingQuery:
     writer = (
         agg.writeStream.outputMode(output_mode)
@@ -66,41 +59,59 @@ def request_rate_stream(
     spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str, files_per_trigger: int = 1, available_now: bool = True
 ) -> StreamingQuery:
     """Distinct requests per ten-minute window and trimmed, lower-cased query type."""
-    rows = _distinct_requests(_source(spark, source, RAW_REQUEST_DDL, files_per_trigger), RAW_LATENESS)
+    rows = _source(spark, source, RAW_REQUEST_DDL, files_per_trigger).withWatermark("ts", RAW_LATENESS).dropDuplicates(["request_id", "ts"])
     qt = F.lower(trim_space(F.col("query_type"))).alias("query_type")
     agg = rows.groupBy(F.window("ts", "10 minutes"), qt).agg(F.count(F.lit(1)).alias("requests"))
     out = agg.select(F.col("window.start").alias("window_start"), "query_type", "requests")
     return _start(out, table_dir, checkpoint_dir, "update", available_now)
 
 
+def _start_batches(rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir).foreachBatch(handle)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 def hourly_request_mix(
     spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str, files_per_trigger: int = 1, available_now: bool = True
 ) -> StreamingQuery:
-    """Distinct requests per UTC hour and typed query type, ``invalid`` for a request with an error."""
-    rows = _distinct_requests(_source(spark, source, RAW_REQUEST_DDL, files_per_trigger), RAW_LATENESS)
-    typed = type_requests(rows)
-    kind = F.when(F.col("error").isNotNull(), F.lit("invalid")).otherwise(F.col("query_type")).alias("query_type")
-    agg = typed.groupBy(F.window("ts", "1 hour"), kind).agg(F.count(F.lit(1)).alias("requests"))
-    out = agg.select(F.col("window.start").alias("window_start"), "query_type", "requests")
-    return _start(out, table_dir, checkpoint_dir, "update", available_now)
+    """Distinct requests per UTC hour and typed query type, ``invalid`` for a request with an error.
+
+    Each batch adds the requests that arrive for the first time to the hours of
+    their ``ts``, however long ago those are.
+    """
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        typed = type_requests(first_arrivals(batch, f"{table_dir}_arrivals", RAW_REQUEST_DDL, batch_id))
+        kind = F.when(F.col("error").isNotNull(), F.lit("invalid")).otherwise(F.col("query_type")).alias("query_type")
+        added = typed.groupBy(F.window("ts", "1 hour").start.alias("window_start"), kind).agg(F.count(F.lit(1)).alias("requests"))
+        write_batch(added, table_dir, batch_id)
+
+    return _start_batches(_source(spark, source, RAW_REQUEST_DDL, files_per_trigger), add, checkpoint_dir, available_now)
 
 
 def hourly_log_metrics(
     spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str, files_per_trigger: int = 1, available_now: bool = True
 ) -> StreamingQuery:
-    """Requests, responses, hits, misses and mean response latency per UTC hour of the request log."""
-    rows = _distinct_requests(_source(spark, source, LOG_DDL, files_per_trigger), LOG_LATENESS)
+    """Requests, responses, hits, misses and latency sums per UTC hour of the request log.
+
+    As in ``hourly_request_mix``, no row comes too late to be added to its hour.
+    """
     answered = F.col("latency_ms").isNotNull()
     status = F.col("status")
-    agg = rows.groupBy(F.window("ts", "1 hour")).agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count(F.when(answered, True)).alias("responses"),
-        F.count(F.when(answered & (status == "HIT"), True)).alias("hits"),
-        F.count(F.when(answered & ((status == "MISS") | status.isNull()), True)).alias("misses"),
-        F.avg("latency_ms").alias("mean_latency_ms"),
-    )
-    out = agg.select(F.col("window.start").alias("window_start"), "requests", "responses", "hits", "misses", "mean_latency_ms")
-    return _start(out, table_dir, checkpoint_dir, "update", available_now)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        rows = first_arrivals(batch, f"{table_dir}_arrivals", LOG_DDL, batch_id)
+        added = rows.groupBy(F.window("ts", "1 hour").start.alias("window_start")).agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.count(F.when(answered, True)).alias("responses"),
+            F.count(F.when(answered & (status == "HIT"), True)).alias("hits"),
+            F.count(F.when(answered & ((status == "MISS") | status.isNull()), True)).alias("misses"),
+            F.sum("latency_ms").alias("latency_ms"),
+        )
+        write_batch(added, table_dir, batch_id)
+
+    return _start_batches(_source(spark, source, LOG_DDL, files_per_trigger), add, checkpoint_dir, available_now)
 
 
 def read_request_rates(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -108,25 +119,23 @@ def read_request_rates(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def read_request_mix(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_latest(spark, table_dir, MIX_DDL, ["window_start", "query_type"])
+    return read_sums(spark, table_dir, MIX_DDL, ["window_start", "query_type"])
 
 
 def read_log_metrics(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_latest(spark, table_dir, LOG_METRICS_DDL, ["window_start"])
+    sums = read_sums(spark, table_dir, LOG_SUMS_DDL, ["window_start"])
+    mean = F.when(F.col("responses") > 0, F.col("latency_ms") / F.col("responses"))
+    return sums.select("window_start", "requests", "responses", "hits", "misses", mean.alias("mean_latency_ms"))
 
 
 class RequestAnswerer:
-    """Answers each micro-batch of new requests, reusing answers stored by earlier batches.
-
-    The store this stream appends to is ``store_dir``: batch ``N`` writes its
-    new answers to ``batch_id=N`` and looks up only batches below ``N``, so a
-    replay of batch ``N`` sees exactly what its first attempt saw.  Freshness
-    is judged at ``as_of``, the largest request time read so far (the batch's
-    newest ``ts``, or the newest stored answer of the stream if later), so it
-    never goes back in time.  Answers of the store's ``base`` rows, computed
-    over other buildings, are kept in the store but reused only when
-    ``reuse_base`` is set; by default every response equals the batch answer
-    over the current buildings.
+    """Answers each micro-batch of new requests, reusing answers that are still fresh.
+
+    Answers come from the given store ``base`` and from those that earlier batches
+    stored: batch ``N`` writes its new answers to ``batch_id=N`` and looks up only
+    batches below ``N``.  Freshness is judged at the time at which the batch is
+    answered, which is kept with its requests, so a replay of batch ``N`` sees
+    exactly what its first attempt saw.  ``clock`` tells the time.
     """
 
     def __init__(
@@ -137,7 +146,7 @@ class RequestAnswerer:
         base: DataFrame | None = None,
         namespace: str = rs.DEFAULT_NAMESPACE,
         ttl_seconds: int = rs.DEFAULT_TTL_SECONDS,
-        reuse_base: bool = False,
+        clock: Callable[[], dt.datetime] | None = None,
     ):
         self.buildings = buildings
         self.store_dir = store_dir
@@ -145,34 +154,23 @@ class RequestAnswerer:
         self.base = base
         self.namespace = namespace
         self.ttl_seconds = ttl_seconds
-        self.reuse_base = reuse_base
-
-    def _as_of(self, batch: DataFrame, stored: DataFrame) -> Column:
-        newest = batch.agg(F.max(F.unix_micros("ts"))).first()[0]
-        previous = stored.agg(F.max(F.unix_micros("computed_at"))).first()[0]
-        micros = max(t for t in (newest, previous) if t is not None)
-        return F.timestamp_micros(F.lit(micros))
+        self.clock = clock or (lambda: dt.datetime.now(dt.timezone.utc))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch belongs to the stream's cloned session; everything it
-        # meets is read in the session of the buildings, so plans never mix sessions.
+        arrivals = f"{self.out_dir.rstrip('/')}_arrivals"
+        first_arrivals(batch, arrivals, RAW_REQUEST_DDL, batch_id, self.clock())
+        # The micro-batch belongs to the stream's cloned session; what was written is
+        # read in the session of the buildings, so plans never mix sessions.
         spark = self.buildings.sparkSession
-        # The batch's new requests are written first and answered from the files:
-        # the answer plan then starts from a plain scan instead of the stream's
-        # deduplication state, and a replay rewrites the same folder.
-        inbox = f"{self.out_dir.rstrip('/')}/_requests"
-        write_batch(batch.select("request_id", "ts", "query_type", "params"), inbox, batch_id)
-        batch = spark.read.schema(RAW_REQUEST_DDL).parquet(batch_folder(inbox, batch_id))
-        if batch.isEmpty():
+        requests = spark.read.schema(f"{RAW_REQUEST_DDL}, arrived_at timestamp").parquet(batch_folder(arrivals, batch_id))
+        first = requests.select(F.unix_micros("arrived_at")).first()
+        if first is None:
             return
-        stored = read_batches(spark, self.store_dir, STORE_DDL, before=batch_id).drop(BATCH_COL)
-        as_of = self._as_of(batch, stored)
-        lookup = stored
-        if self.reuse_base and self.base is not None:
-            lookup = stored.unionByName(self.base.select(*STORE_COLUMNS))
-        typed = type_requests(batch)
+        store = read_batches(spark, self.store_dir, STORE_DDL, before=batch_id).drop(BATCH_COL)
+        if self.base is not None:
+            store = store.unionByName(self.base.select(*STORE_COLUMNS))
         responses, new_rows = rs.answer_with_store(
-            self.buildings, typed, lookup, as_of, self.namespace, self.ttl_seconds
+            self.buildings, type_requests(requests.drop("arrived_at")), store, F.timestamp_micros(F.lit(first[0])), self.namespace, self.ttl_seconds
         )
         write_batch(responses.select("request_id", "consulta", "response", "status", "error"), self.out_dir, batch_id)
         write_batch(new_rows.select(*STORE_COLUMNS), self.store_dir, batch_id)
@@ -188,16 +186,11 @@ def answer_request_stream(
     base: DataFrame | None = None,
     files_per_trigger: int = 1,
     available_now: bool = True,
+    clock: Callable[[], dt.datetime] | None = None,
 ) -> StreamingQuery:
     """Answer arriving raw requests once each; responses and new store rows per micro-batch."""
-    rows = _distinct_requests(_source(spark, source, RAW_REQUEST_DDL, files_per_trigger), RAW_LATENESS)
-    writer = (
-        rows.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(RequestAnswerer(buildings, store_dir, out_dir, base))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    answer = RequestAnswerer(buildings, store_dir, out_dir, base, clock=clock)
+    return _start_batches(_source(spark, source, RAW_REQUEST_DDL, files_per_trigger), answer, checkpoint_dir, available_now)
 
 
 def read_stream_responses(spark: SparkSession, out_dir: str) -> DataFrame:
