@@ -131,7 +131,7 @@ def _apply(texts: pa.Array, bitmaps: pa.Array) -> pa.Array:
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """All columns of ``docs`` with ``n_lines``, ``n_dropped`` and ``kept_text``.
+    """All columns of ``docs`` with ``n_lines``, ``n_dropped`` and ``kept_text``, which replace any of the same name.
 
     A line whose key is in several documents stays only in the one with the
     smallest id, there each time it occurs.  Documents without an id, null and
@@ -141,11 +141,11 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     bitmaps = keep_bitmaps(docs).select(
         F.col("doc_id").alias("_doc"), F.col("version").alias("_version"), F.col("n_dropped").alias("_dropped"), F.col("keep").alias("_keep")
     )
-    joined = docs.join(bitmaps, (docs["doc_id"] == F.col("_doc")) & (F.xxhash64(docs["text"]) == F.col("_version")), "left")
+    joined = docs.join(bitmaps, (docs["doc_id"] == bitmaps["_doc"]) & (F.xxhash64(docs["text"]) == bitmaps["_version"]), "left")
     text = F.coalesce(docs["text"], F.lit(""))
     return joined.select(
         *(docs[c] for c in docs.columns if c not in ("n_lines", "n_dropped", "kept_text")),
         (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).cast("long").alias("n_lines"),
-        F.coalesce("_dropped", F.lit(0)).cast("long").alias("n_dropped"),
-        arrow_column(_apply, pa.string())(docs["text"], F.col("_keep")).alias("kept_text"),
+        F.coalesce(bitmaps["_dropped"], F.lit(0)).cast("long").alias("n_dropped"),
+        arrow_column(_apply, pa.string())(docs["text"], bitmaps["_keep"]).alias("kept_text"),
     )

@@ -26,7 +26,7 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
 def describe_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``n_tokens`` and ``topic``, for corpora without a topic model.
+    """``docs`` with ``n_tokens`` and ``topic``, for corpora without a topic model; they replace columns of these names.
 
     Tokens are words.  Long words are hashed into a few topics and the one with
     most words wins, the lowest on a tie; a document without long words has topic 0.
@@ -93,7 +93,8 @@ def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, seed: int
     ``docs`` needs ``doc_id``, ``text``, ``n_tokens`` and the three margins; a null
     value of a margin counts as "unknown".  Probabilities are as large as they can
     be with none above 1, so the sample is the largest one in which each document
-    occurs at most once.  Documents without tokens are never sampled.
+    occurs at most once.  Documents without tokens are never sampled.  The new
+    columns replace any of the same name.
     """
     keys = {f"_{m}": F.coalesce(F.col(m).cast("string"), F.lit(UNKNOWN)) for m in MARGINS}
     named = docs.withColumns(keys)

@@ -205,7 +205,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents that are kept, with all their columns; one row for repeated rows."""
+    """The rows of ``docs`` that are kept, with all their columns; repeated rows share one fate."""
     dropped = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("_doc"), F.col("version").alias("_version"))
-    same = (docs["doc_id"] == F.col("_doc")) & F.xxhash64(docs["text"]).eqNullSafe(F.col("_version"))
+    same = (docs["doc_id"] == dropped["_doc"]) & F.xxhash64(docs["text"]).eqNullSafe(dropped["_version"])
     return docs.join(dropped, same, "left_anti")

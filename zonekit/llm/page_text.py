@@ -158,7 +158,8 @@ def line_codes(lines: list[str]) -> list[int]:
 def own_text(html: str | None, other: list[int]) -> str:
     """The lines of a page's article and those unnamed ones that ``other``, its neighbour's codes, lacks."""
     lines, roles = page_lines(html)
-    shared = shared_lines(line_codes(lines), other)
+    around = [i for i, role in enumerate(roles) if role != ARTICLE]
+    shared = {around[i] for i in shared_lines(line_codes([lines[i] for i in around]), other)}
     return "\n".join(line for i, line in enumerate(lines) if roles[i] == ARTICLE or roles[i] == UNNAMED and i not in shared)
 
 

@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from zonekit.llm.columns import arrow_column
 
@@ -26,7 +27,10 @@ WORD_END = "</w>"
 #: Key of a trie node that holds the token ending there.
 TOKEN = -1
 #: How the vocabulary's pre-tokeniser cuts a lower-cased text.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
+PIECES = regex.compile(PATTERN)
+LIBRARY_SPLIT = pre_tokenizers.Split(Regex(PATTERN), "removed", invert=True)
+LIBRARY_LOWER = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
 #: Python's str.split() also cuts at these, which are no white space in Unicode.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 #: Encoded words that one Python worker remembers.
@@ -35,6 +39,23 @@ REMEMBERED = 600_000
 GROUP_CHARS = 8_000_000
 
 
+#: From here on, Unicode versions disagree about letters.
+FIRST_UNSETTLED = "\u0558"
+
+
+def split_pieces(text: str) -> list[bytes]:
+    """The pieces of a text without special tokens.
+
+    Texts in scripts that still grow are lower-cased and cut with the Unicode tables
+    of the tokenizers library, all others with those of Python, which are the same
+    there and faster.
+    """
+    if max(text, default="") >= FIRST_UNSETTLED:
+        return [piece.encode() for piece, _ in LIBRARY_SPLIT.pre_tokenize_str(LIBRARY_LOWER.normalize_str(text))]
+    # Lower-casing is by character: no final form of sigma.
+    return [piece.encode() for piece in PIECES.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())]
+
+
 def byte_characters() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -160,8 +181,7 @@ class WordBpe:
                 for found in (
                     [self.special[part]]
                     if part in self.special
-                    # Lower-casing is by character: no final form of sigma.
-                    else [p.encode() for p in PIECES.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())]
+                    else split_pieces(part)
                 )
             ]
         words = self.encode_words({p for found in pieces.values() for p in found if isinstance(p, bytes)})
