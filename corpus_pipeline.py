@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonekit.llm import compression_rules, jobs, line_dedup, mixing, near_dedup, word_bpe
@@ -17,16 +17,29 @@ from zonekit.llm.columns import keep_table
 from zonekit.sources.tables import read_table
 
 
+def apart(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with the columns that a stage uses, and the others in a struct where no name can clash."""
+    others = [F.col(c) for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(F.lit(None).cast("boolean").alias("none"), *others).alias("others"))
+
+
+def together(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """``rows`` with the columns of ``docs`` again, some of them changed."""
+    others = rows.schema["others"].dataType.names
+    columns = {c: F.col("others")[c] if c in others else F.col(c) for c in docs.columns} | changed
+    return rows.select(*(column.alias(c) for c, column in columns.items()))
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the word rules and lie in the compression bands."""
-    return docs.withColumn("_verdict", compression_rules.quality_verdict(F.col("text"))).where("_verdict.kept").drop("_verdict")
+    return docs.where(compression_rules.quality_verdict(F.col("text"))["kept"])
 
 
 def line_deduplication(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, each without the lines that an earlier document holds."""
-    kept = line_dedup.drop_repeated_lines(docs)
+    kept = line_dedup.drop_repeated_lines(apart(docs, "doc_id", "text", "n_chars"))
     text = F.when(F.col("text").isNotNull(), F.col("kept_text"))
-    return kept.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return together(kept, docs, text=text, n_chars=F.length(text).cast(docs.schema["n_chars"].dataType))
 
 
 def near_deduplication(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +49,8 @@ def near_deduplication(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A sample of the documents with tempered weights of sources, languages and topics."""
-    return mixing.mix(mixing.describe_documents(docs)).where("sampled").select(*docs.columns)
+    described = mixing.describe_documents(apart(docs, "doc_id", "text", "source", "lang"))
+    return together(mixing.mix(described).where("sampled"), docs)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
