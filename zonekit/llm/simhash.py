@@ -103,26 +103,30 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     fingerprint lies within the search radius.
     """
     text = F.coalesce("text", F.lit(""))
-    texts = docs.select("doc_id", F.xxhash64(text).alias("version"), text.alias("text"))
-    found = keep_table(fingerprints(texts, "doc_id", "version"), "fingerprints")
-    pairs = with_next(found.select("doc_id", "version"), cyclic=True)  # ascending, so "this" follows "next" here
-    pairs = pairs.select(*(F.col(f"next.{c}").alias(c) for c in ("doc_id", "version")), F.col("this.doc_id").alias("next_id"), F.col("this.version").alias("next_version"))
-
-    single = texts.groupBy("doc_id", "version").agg(F.first("text").alias("text"))
-    half = F.floor(F.length("text") / 2).cast("int")
-    heads = _match(single, pairs, "doc_id", "version").select(
-        *pairs.columns, F.length("text").cast("long").alias("n_chars"), half.alias("half"), F.expr("left(text, length(text) - int(length(text) / 2))").alias("head")
+    texts = docs.select("doc_id", F.xxhash64(text).alias("version"), F.length(text).cast("long").alias("n_chars"), text.alias("text"))
+    found = keep_table(fingerprints(texts, "doc_id", "version", "n_chars"), "fingerprints")
+    # In ascending order, "next" is the document that takes the start of "this" one.
+    pairs = keep_table(with_next(found.select("doc_id", "version", "n_chars"), cyclic=True), "next-documents")
+
+    givers = pairs.select("this.doc_id", "this.version", F.col("next").alias("taker"))
+    given = _match(texts, givers, "doc_id", "version")
+    nothing = F.lit(None).cast("string")
+    half = F.expr("left(text, int(n_chars - floor(n_chars / 2)))")
+    start = F.expr("left(text, int(floor(taker.n_chars / 2)))")
+    pieces = F.array(
+        F.struct("doc_id", "version", "n_chars", half.alias("head"), nothing.alias("tail")),
+        F.struct("taker.doc_id", "taker.version", "taker.n_chars", nothing.alias("head"), start.alias("tail")),
     )
-    following = single.select(F.col("doc_id").alias("next_id"), F.col("version").alias("next_version"), F.col("text").alias("next_text"))
-    edited = _match(heads, following, "next_id", "next_version").withColumn("text", F.concat("head", F.expr("left(next_text, half)")))
-    keys = [*pairs.columns, "n_chars", "edited_sha256"]
+    edited = given.select(F.inline(pieces)).groupBy("doc_id", "version", "n_chars").agg(F.concat(F.max("head"), F.max("tail")).alias("text"))
     edited = edited.withColumn("edited_sha256", F.sha2(F.col("text").cast("binary"), 256))
-    edited = fingerprints(edited, *keys).withColumnRenamed("fingerprint", "edited_fingerprint")
+    edited = fingerprints(edited, "doc_id", "version", "n_chars", "edited_sha256").withColumnRenamed("fingerprint", "edited_fingerprint")
 
     close = close_fingerprints(found).withColumn("close", F.lit(True))
     marked = found.join(close, "fingerprint", "left")
+    following = pairs.select("next.doc_id", "next.version", F.col("this.doc_id").alias("next_id"), F.col("this.version").alias("next_version"))
     others = found.select(F.col("doc_id").alias("next_id"), F.col("version").alias("next_version"), F.col("fingerprint").alias("next_fingerprint"))
-    joined = _match(_match(edited, marked, "doc_id", "version"), others, "next_id", "next_version")
+    marked = marked.drop("n_chars")
+    joined = _match(_match(_match(edited, marked, "doc_id", "version"), following, "doc_id", "version"), others, "next_id", "next_version")
     return joined.select(
         "doc_id",
         "version",
