@@ -34,9 +34,9 @@ LIBRARY_LOWER = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()
 #: Python's str.split() also cuts at these, which are no white space in Unicode.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 #: Encoded words that one Python worker remembers.
-REMEMBERED = 600_000
+REMEMBERED = 500_000
 #: Characters of text whose new words are walked together.
-GROUP_CHARS = 8_000_000
+GROUP_CHARS = 2_000_000
 
 
 #: From here on, Unicode versions disagree about letters.
@@ -75,15 +75,13 @@ def _by_ending(tokens: dict[bytes, int]) -> dict:
 
 
 class WordBpe:
-    """Encoder and decoder for a tokenizer file with word-end byte-pair merges."""
+    """Encoder for a tokenizer file with word-end byte-pair merges."""
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
         vocabulary = spec["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        names = vocabulary | self.special
-        self.tokens = pa.array([t for t, _ in sorted(names.items(), key=lambda item: item[1])], pa.large_string())
         to_byte = {c: b for b, c in enumerate(byte_characters())}
         inner: dict[bytes, int] = {}
         final: dict[bytes, int] = {}
@@ -214,19 +212,27 @@ class WordBpe:
         self.learn(new)
         return [b"".join(map(self.known.__getitem__, chunks)) for chunks in texts]
 
-    def decode(self, ids: pa.Array) -> pa.Array:
-        """The tokens of each list joined by one space, as this kind of vocabulary decodes."""
-        flat = self.tokens.take(ids.flatten())
-        offsets = pc.subtract(ids.offsets, ids.offsets[0]).cast(pa.int64())
-        texts = pc.binary_join(pa.LargeListArray.from_arrays(offsets, flat), pa.scalar(" ", pa.large_string()))
-        return texts.cast(pa.string())
-
 
 @lru_cache(maxsize=2)
 def _load(definition: str) -> WordBpe:
     return WordBpe(definition)
 
 
+@lru_cache(maxsize=2)
+def _token_names(definition: str) -> pa.Array:
+    """Text of every token in order of its id: all that decoding needs."""
+    spec = json.loads(definition)
+    names = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+    return pa.array(sorted(names, key=names.get), pa.large_string())
+
+
+def _join_tokens(names: pa.Array, ids: pa.Array) -> pa.Array:
+    """The tokens of each list joined by one space, as this kind of vocabulary decodes."""
+    offsets = pc.subtract(ids.offsets, ids.offsets[0]).cast(pa.int64())
+    texts = pc.binary_join(pa.LargeListArray.from_arrays(offsets, names.take(ids.flatten())), pa.scalar(" ", pa.large_string()))
+    return texts.cast(pa.string())
+
+
 def _definition(path: str) -> str:
     with open(path, encoding="utf-8") as file:
         return file.read()
@@ -246,4 +252,4 @@ def bpe_encode(text: Column, tokenizer_file: str) -> Column:
 def bpe_decode(ids: Column, tokenizer_file: str) -> Column:
     """The text that token ids stand for; an empty array gives an empty text."""
     definition = _definition(tokenizer_file)
-    return arrow_column(lambda arrays: _load(definition).decode(arrays), pa.string())(ids)
+    return arrow_column(lambda ids: _join_tokens(_token_names(definition), ids), pa.string())(ids)
