@@ -57,7 +57,8 @@ def brute_force(rows):
 
 
 def _run(lines):
-    typed, quarantined, headers = cx.parse_exports(lines)
+    parsed, headers = cx.parse_exports(lines)
+    typed, quarantined = cx.typed_rows(parsed), cx.quarantined_lines(parsed)
     return typed, quarantined, cx.file_report(lines, headers, typed)
 
 

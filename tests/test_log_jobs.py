@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tests.compare import assert_matches_sql, duck_connect
+from zonekit.operators.log_metrics import pooled_percentiles
 from zonekit.plans import log_jobs
 
 SQL_CHECKED = [
@@ -82,3 +83,19 @@ def test_zipf_fit_matches_grid_search(spark, sf001, con):
     for run_id, counts in per_run.items():
         assert abs(got[run_id].zipf_exponent - _brute_force_zipf(counts, ranks)) <= 0.01
         assert got[run_id].requests == sum(counts.values())
+
+
+def test_pooled_percentiles_match_numpy(as_table):
+    groups = {
+        "many": [0.1 * (i % 977) for i in range(5000)],
+        "ties": [3.0] * 50 + [4.0] * 50,
+        "close": [100.0 + i * 1e-6 for i in range(40)],
+        "odd": [-5.0, 0.0, 0.0, 1e-300, 2.0, 1e300],
+        "one": [7.5],
+        None: [1.0, 2.0],
+    }
+    rows = [(key, x) for key, values in groups.items() for x in values] + [("many", None), ("empty", None)]
+    got = {r.k: r._p for r in pooled_percentiles(as_table(rows, "k string, latency_ms double"), "k").collect()}
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        assert got[key] == pytest.approx(list(np.percentile(values, [50, 95])), rel=1e-12), key

@@ -9,9 +9,9 @@ latencies or the cache efficiency.
 
 Repeated deliveries of a request carry the same ``request_id`` and identical
 values; every metric first keeps one row per id (a shuffle on the id, which is
-evenly spread), and then aggregates with partial aggregates per task, so a
-run holding most of the log never lands whole in one task except inside the
-exact percentile, whose buffer holds the run's distinct latency values.
+evenly spread), and then aggregates with partial aggregates per task.  The exact
+percentile of a single run holds that run's distinct latency values in one task;
+metrics pooled over all runs use ``pooled_percentiles``, which never does.
 """
 
 from __future__ import annotations
@@ -94,6 +94,62 @@ def exact_percentiles(lat: Column, qs=(0.5, 0.95)) -> Column:
     return F.percentile(lat, F.array(*[F.lit(float(q)) for q in qs]))
 
 
+# Ranges of latency per doubling: each spans about 0.3 %.
+_RANGES_PER_DOUBLING = 256
+
+
+def pooled_percentiles(rows: DataFrame, key: str, value: str = "latency_ms", qs=(0.5, 0.95)) -> DataFrame:
+    """``key`` and ``_p``, the exact percentiles of its values, for groups of any size.
+
+    Equal values are counted first.  Counts per narrow range of values then tell
+    which ranges hold the wanted ranks, and only those are sorted.  Missing values
+    are left out, a missing key is a group of its own, and NaN is the largest value.
+    """
+    v = F.col(value)
+    counts = rows.where(v.isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    endless = F.isnan(v) | (v == float("inf"))
+    place = F.when(endless, F.lit(1 << 40)).when(v > 0, F.floor(F.log2(v) * _RANGES_PER_DOUBLING)).otherwise(F.lit(-(1 << 40)))
+    counts = counts.withColumn("_range", place)
+    up_to_here = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    position = [F.lit(float(q)) * (F.col("_total") - 1) for q in qs]
+    ranks = F.array_distinct(F.array(*[f(p).cast("bigint") for p in position for f in (F.floor, F.ceil)]))
+
+    def held(ranks: Column) -> Column:
+        """Those ranks (from 0) that lie among the last ``_n`` of ``_upto`` values."""
+        return F.filter(ranks, lambda r: (r >= F.col("_upto") - F.col("_n")) & (r < F.col("_upto")))
+
+    ranges = (
+        counts.groupBy(key, "_range")
+        .agg(F.sum("_n").alias("_n"))
+        .withColumn("_upto", F.sum("_n").over(up_to_here))
+        .withColumn("_total", F.sum("_n").over(Window.partitionBy(key)))
+        .withColumn("_ranks", held(ranks))
+        .where(F.size("_ranks") > 0)
+        .select(F.col(key).alias("_key"), F.col("_range").alias("_at"), (F.col("_upto") - F.col("_n")).alias("_before"), "_total", "_ranks")
+    )
+    in_range = Window.partitionBy(key, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at_ranks = (
+        counts.join(ranges, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_range") == F.col("_at")))
+        .withColumn("_upto", F.col("_before") + F.sum("_n").over(in_range))
+        .withColumn("_rank", F.explode(held(F.col("_ranks"))))
+        .groupBy(key)
+        .agg(F.first("_total").alias("_total"), F.map_from_entries(F.collect_list(F.struct("_rank", value))).alias("_value"))
+    )
+
+    def between(p: Column) -> Column:
+        low, high = (F.element_at("_value", f(p).cast("bigint")) for f in (F.floor, F.ceil))
+        return F.when(low == high, low).otherwise((F.ceil(p) - p) * low + (p - F.floor(p)) * high)
+
+    return at_ranks.select(key, F.array(*map(between, position)).alias("_p"))
+
+
+def _pooled_metrics(logged: DataFrame, key: str) -> DataFrame:
+    """Response metrics and percentiles ``_p`` of distinct log rows pooled by ``key``."""
+    agg = logged.groupBy(key).agg(*_response_aggs())
+    percentiles = pooled_percentiles(logged, key).withColumnRenamed(key, "_key")
+    return _with_rates(agg.join(percentiles, F.col(key).eqNullSafe(F.col("_key")), "left").drop("_key"))
+
+
 def hit_rate(log: DataFrame, by: str = "run_id") -> DataFrame:
     """Status counts and hit rate (percent of responses) per group."""
     agg = distinct_requests(log).groupBy(by).agg(*_response_aggs())
@@ -225,8 +281,7 @@ def distribution_comparison(log: DataFrame, runs: DataFrame) -> DataFrame:
     """Response metrics pooled over all runs of each traffic distribution."""
     r = runs.select("run_id", "distribution")
     logged = distinct_requests(log).join(r, "run_id", "inner")
-    agg = logged.groupBy("distribution").agg(*_response_aggs(), exact_percentiles(F.col("latency_ms")).alias("_p"))
-    metrics = _with_rates(agg)
+    metrics = _pooled_metrics(logged, "distribution")
     counts = r.groupBy("distribution").agg(F.count(F.lit(1)).alias("runs"))
     responses = F.coalesce(F.col("responses"), F.lit(0)).cast("bigint")
     has = responses > 0
@@ -274,8 +329,7 @@ def zone_demand(log: DataFrame, runs: DataFrame, zones: DataFrame, exponent: flo
 
 def metrics_by_query_type(log: DataFrame) -> DataFrame:
     """Hit rate, percentiles and mean latencies per query type over all runs."""
-    agg = distinct_requests(log).groupBy("query_type").agg(*_response_aggs(), exact_percentiles(F.col("latency_ms")).alias("_p"))
-    return _with_rates(agg).select(
+    return _pooled_metrics(distinct_requests(log), "query_type").select(
         "query_type", "responses", "hits", "hit_rate",
         F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p95"), "t_cache", "t_db",
     )

@@ -15,13 +15,15 @@ def ingest_building_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     Outputs go to one fresh folder: ``buildings`` (typed rows), ``quarantine``
     (dropped data lines with the reason), ``unusable_files`` (files whose
     header lacks a required column) and ``file_report`` (lines read and rows
-    kept per file).
+    kept per file).  ``parsed`` holds all lines as parsed, so that each is parsed once.
     """
     lines = inputs.csv_lines(spark, data_dir)
-    typed, quarantined, headers = cx.parse_exports(lines)
+    parsed, headers = cx.parse_exports(lines)
     out = new_output_dir(spark, "ingest_building_exports")
-    typed.write.mode("errorifexists").parquet(f"{out}/buildings")
-    quarantined.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    parsed.write.mode("errorifexists").parquet(f"{out}/parsed")
+    parsed = spark.read.parquet(f"{out}/parsed")
+    cx.typed_rows(parsed).write.mode("errorifexists").parquet(f"{out}/buildings")
+    cx.quarantined_lines(parsed).write.mode("errorifexists").parquet(f"{out}/quarantine")
     headers.where("not usable").select("file_name", "missing_columns").write.parquet(f"{out}/unusable_files")
     stored = spark.read.parquet(f"{out}/buildings")
     cx.file_report(lines, headers, stored).write.parquet(f"{out}/file_report")
@@ -31,6 +33,6 @@ def ingest_building_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export file: lines, data lines, usability, rows kept and dropped."""
     lines = inputs.csv_lines(spark, data_dir)
-    typed, _, headers = cx.parse_exports(lines)
-    report = cx.file_report(lines, headers, typed)
+    parsed, headers = cx.parse_exports(lines)
+    report = cx.file_report(lines, headers, cx.typed_rows(parsed))
     return report.select("file_name", "lines", "data_lines", "usable", "rows_kept", "rows_dropped")

@@ -70,13 +70,13 @@ def _plus_code(text: Column) -> Column:
     return F.when((t != "") & ~F.lower(t).isin(*MISSING_TEXT), t)
 
 
-def parse_exports(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Parse export lines into (typed rows, quarantined lines, per-file headers).
+def parse_exports(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse export lines into (parsed lines, per-file headers).
 
-    Typed rows: one per data line of a usable file with latitude, longitude and
-    confidence present; numeric cells are finite decimals after trimming (else
-    NULL), ``area_in_meters`` may stay NULL.  Quarantined lines carry the
-    reason they were dropped.  Repeated lines are all kept.
+    There is one parsed line per data line of a usable file, repeated lines
+    included.  Numeric cells are finite decimals after trimming, else NULL.
+    ``reason`` tells why a line is to be dropped and is NULL for good ones.  Write
+    the parsed lines before taking both ``typed_rows`` and ``quarantined_lines``.
     """
     width = header_width(lines)
     headers = file_headers(lines, width)
@@ -91,14 +91,17 @@ def parse_exports(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         _plus_code(_cell(F.col("_cells"), "_pos_full_plus_code")).alias("full_plus_code"),
     )
     reason = F.concat_ws("; ", *[F.when(F.col(c).isNull(), F.lit(f"missing {c}")) for c in REQUIRED])
-    staged = staged.withColumn("_reason", F.when(reason != "", reason))
-    typed = staged.where(F.col("_reason").isNull()).select(
-        "file_name", "line_no", "latitude", "longitude", "area_in_meters", "confidence", "full_plus_code"
-    )
-    quarantined = staged.where(F.col("_reason").isNotNull()).select(
-        "file_name", "line_no", "line", F.col("_reason").alias("reason")
-    )
-    return typed, quarantined, headers
+    return staged.withColumn("reason", F.when(reason != "", reason)), headers
+
+
+def typed_rows(parsed: DataFrame) -> DataFrame:
+    """Parsed lines with latitude, longitude and confidence; ``area_in_meters`` may be NULL."""
+    return parsed.where(F.col("reason").isNull()).drop("line", "reason")
+
+
+def quarantined_lines(parsed: DataFrame) -> DataFrame:
+    """Dropped lines as they were read, with the reason."""
+    return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
 
 
 def file_report(lines: DataFrame, headers: DataFrame, typed: DataFrame) -> DataFrame:
