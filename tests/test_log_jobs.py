@@ -16,6 +16,7 @@ SQL_CHECKED = [
     ("hit_rate", log_jobs.HIT_RATE_SQL),
     ("throughput", log_jobs.THROUGHPUT_SQL),
     ("latency_percentiles", log_jobs.LATENCY_PERCENTILES_SQL),
+    ("run_latency_histogram", log_jobs.RUN_LATENCY_HISTOGRAM_SQL),
     ("latency_by_status", log_jobs.LATENCY_BY_STATUS_SQL),
     ("cache_efficiency", log_jobs.CACHE_EFFICIENCY_SQL),
     ("eviction_rate", log_jobs.EVICTION_RATE_SQL),

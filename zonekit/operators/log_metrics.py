@@ -198,6 +198,18 @@ def approx_latency_percentiles(log: DataFrame, by: str = "run_id", accuracy: int
     return p.select(by, "responses", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p95"))
 
 
+def latency_histogram(log: DataFrame, width_ms: int = 5) -> DataFrame:
+    """Responses per run, outcome and latency bucket, with their share of the run's outcome.
+
+    A bucket holds ``bucket_ms <= latency_ms < bucket_ms + width_ms``.  There is no
+    last bucket, so slow outliers keep their own; latencies without end are left out.
+    """
+    bucket = (F.floor(F.col("latency_ms") / width_ms) * width_ms).cast("bigint")
+    finite = ~F.isnan("latency_ms") & (F.abs("latency_ms") != float("inf"))
+    counts = classify_responses(log).where(finite).groupBy("run_id", "outcome", bucket.alias("bucket_ms")).agg(F.count(F.lit(1)).alias("responses"))
+    return counts.withColumn("share", F.col("responses") / F.sum("responses").over(Window.partitionBy("run_id", "outcome")))
+
+
 def latency_by_status(log: DataFrame, by: str = "run_id") -> DataFrame:
     """Mean latency of hits (``t_cache``) and misses (``t_db``); 0 when there are none."""
     agg = distinct_requests(log).groupBy(by).agg(*_response_aggs())

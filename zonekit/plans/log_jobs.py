@@ -26,6 +26,10 @@ def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return lm.latency_percentiles(inputs.request_log(spark, data_dir)).drop("responses")
 
 
+def run_latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lm.latency_histogram(inputs.request_log(spark, data_dir))
+
+
 def latency_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return lm.latency_by_status(inputs.request_log(spark, data_dir))
 
@@ -141,6 +145,11 @@ SELECT request_id, run_id, ts, query_type, zone_id, latency_ms,
   CASE WHEN status = 'HIT' THEN 'HIT' WHEN status = 'MISS' OR status IS NULL THEN 'MISS' ELSE 'ERROR' END AS outcome
 FROM {_LOG} WHERE latency_ms IS NOT NULL"""
 
+RUN_LATENCY_HISTOGRAM_SQL = f"""
+SELECT run_id, outcome, 5 * floor(latency_ms / 5)::BIGINT AS bucket_ms, count(*) AS responses,
+  count(*) / sum(count(*)) OVER (PARTITION BY run_id, outcome) AS share
+FROM ({CLASSIFY_RESPONSES_SQL}) WHERE isfinite(latency_ms) GROUP BY 1, 2, 3"""
+
 HIT_RATE_SQL = f"SELECT run_id, responses, hits, misses, errors, hit_rate FROM {_grouped('run_id')}"
 
 LATENCY_PERCENTILES_SQL = f"SELECT run_id, p50, p95 FROM {_grouped('run_id')} WHERE responses > 0"
