@@ -26,8 +26,10 @@ MIN_ASSIGNED = 8
 #: Order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "novel")
 
-#: Strings that may be credentials of an unknown format: letters and digits mixed.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,200}(?![A-Za-z0-9+/_=-])")
+#: Strings that may be credentials of an unknown format: letters and digits mixed, of any length.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{16,}=*")
+#: A name made of words and short numbers that has a value right after it.
+ASSIGNED_NAME = re.compile(r"_*(?:[A-Za-z]+[0-9]{0,3}|[0-9]{1,3})(?:[_-]+(?:[A-Za-z]+[0-9]{0,3}|[0-9]{1,3}))*=(?=[A-Za-z0-9+/_-])")
 SENSITIVE = re.compile(r"key|secret|token|passw|pwd|auth|credential|bearer|private|signature", re.IGNORECASE | re.ASCII)
 #: Characters on each side in which a sensitive word is sought and that prime the compressor.
 NEARBY = 60
@@ -65,7 +67,7 @@ def novel_spans(text: str, known: list[tuple[int, int, str]], compress) -> list[
     found = []
     for match in CANDIDATE.finditer(text):
         start, end = match.span()
-        if any(s < end and start < e for s, e, _ in known):
+        if ASSIGNED_NAME.match(text, start) or any(s < end and start < e for s, e, _ in known):
             continue
         before, after = text[max(0, start - NEARBY) : start], text[end : end + NEARBY]
         if (SENSITIVE.search(before) or SENSITIVE.search(after)) and novelty(text, start, end, compress) >= MIN_NOVELTY:
