@@ -50,7 +50,7 @@ def near_deduplication(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A sample of the documents with tempered weights of sources, languages and topics."""
     described = mixing.describe_documents(apart(docs, "doc_id", "text", "source", "lang"))
-    return together(mixing.mix(described).where("sampled"), docs)
+    return together(mixing.mix(described, share=mixing.SAMPLE_SHARE).where("sampled"), docs)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -44,6 +44,16 @@ def test_given_targets(spark, corpus):
     assert abs((kept.n_tokens * kept.probability)[kept.source == "a"].sum() / (kept.n_tokens * kept.probability).sum() - 0.5) < 2e-3
 
 
+def test_a_rare_source_does_not_shrink_the_sample(as_table):
+    rows = [(i, f"text {i}", "hot", "en", "t", 10_000, 1) for i in range(2_000)] + [(9_999, "stray", "rare", "en", "t", 10, 1)]
+    mixed = mix(as_table(rows, DDL), share=0.5).toPandas()
+    assert abs((mixed.n_tokens * mixed.probability).sum() / mixed.n_tokens.sum() - 0.5) < 1e-6
+    assert abs(mixed.sampled.mean() - 0.5) < 0.05
+    rare = mixed[mixed.source == "rare"].iloc[0]
+    assert rare.probability == 1 and rare.sampled and list(rare.missed) == ["source"]
+    assert not mixed[mixed.source == "hot"].missed.map(len).any()
+
+
 def test_topics_and_odd_documents(odd_docs, no_docs):
     rows = {r.doc_id: r for r in mix(describe_documents(odd_docs)).collect()}
     assert rows[1].n_tokens == rows[2].n_tokens == 0 and rows[1].topic == "0"

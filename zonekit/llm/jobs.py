@@ -21,7 +21,8 @@ def _digest(text: Column) -> Column:
 def mix_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampling probability of every document for a corpus with tempered sources, languages and topics."""
     docs = mixing.describe_documents(read_table(spark, data_dir, "documents"))
-    return mixing.mix(docs).select("doc_id", "source", "lang", "topic", "n_tokens", "weight", "probability", "sampled")
+    mixed = mixing.mix(docs, share=mixing.SAMPLE_SHARE)
+    return mixed.select("doc_id", "source", "lang", "topic", "n_tokens", "weight", "probability", "sampled", "missed")
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 Token counts are summed in cells of source, language and topic.  The cells are
 scaled to the target share of every source, then of every language, then of
 every topic, again and again, until all three hold.  Documents are then sampled
-with the probability that their cell needs.  All steps are DataFrame operations.
+with the probability that their cell needs for a sample of the wanted size.  Cells
+too rare for their share are taken whole, and the others make up the size.  All
+steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -17,6 +19,10 @@ MARGINS = ("source", "lang", "topic")
 #: Target shares are natural shares to this power: large groups are toned down.
 TEMPERATURE = 0.7
 TOLERANCE = 1e-3
+#: Share of all tokens that a sampled corpus holds unless another is asked for.
+SAMPLE_SHARE = 0.5
+#: A target is missed when the sample lacks more than this part of it.
+MISSED = 0.01
 MAX_ROUNDS = 25
 TOPICS = 8
 #: Shorter words say little about a topic.
@@ -87,30 +93,68 @@ def chance(doc_id: Column, text: Column, seed: int) -> Column:
     return F.pmod(F.xxhash64(doc_id, text, F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
 
 
-def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, seed: int = 0) -> DataFrame:
-    """``docs`` with the ``weight`` of its cell, ``probability`` and ``sampled``.
+def common_scale(cells: DataFrame, share: float | None) -> float:
+    """The factor on weights that gives the expected tokens of each cell, at most all it has.
+
+    With it the sample is expected to hold ``share`` of all tokens.  Without a
+    share it is the largest factor that no cell is too rare for.
+    """
+    total, highest = cells.agg(F.sum("tokens"), F.max(F.col("weight") / F.col("tokens"))).first()
+    if not total or share is None:
+        return 1 / (highest or 1.0)
+    scale = 0.0
+    while True:
+        whole = F.col("weight") * scale >= F.col("tokens")
+        taken, weight = cells.agg(F.sum(F.when(whole, F.col("tokens"))), F.sum(F.when(~whole, F.col("weight")))).first()
+        following = (share * total - (taken or 0)) / weight if weight else scale
+        if following <= scale * (1 + 1e-9):
+            return scale
+        scale = following
+
+
+def missed_targets(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
+    """``cells`` with ``missed``, the margins whose target the sample falls short of for the cell's value.
+
+    ``cells`` needs ``tokens`` and ``probability``.
+    """
+    expected = F.sum(F.col("tokens") * F.col("probability"))
+    total = cells.agg(expected).first()[0] or 1.0
+    for margin, target in targets.items():
+        shares = cells.groupBy(margin).agg((expected / total).alias("_share")).join(target, margin)
+        short = shares.select(margin, (F.col("_share") < F.col("target") * (1 - MISSED)).alias(f"_short_{margin}"))
+        cells = cells.join(short, margin)
+    names = F.array(*(F.when(F.col(f"_short_{m}"), F.lit(m)) for m in targets))
+    return cells.withColumn("missed", F.array_compact(names)).drop(*(f"_short_{m}" for m in targets))
+
+
+def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, seed: int = 0, share: float | None = None) -> DataFrame:
+    """``docs`` with the ``weight`` of its cell, ``probability``, ``sampled`` and ``missed``.
 
     ``docs`` needs ``doc_id``, ``text``, ``n_tokens`` and the three margins; a null
-    value of a margin counts as "unknown".  Probabilities are as large as they can
-    be with none above 1, so the sample is the largest one in which each document
-    occurs at most once.  Documents without tokens are never sampled.  The new
-    columns replace any of the same name.
+    value of a margin counts as "unknown".  The sample is expected to hold ``share``
+    of the tokens that have a target, each document at most once.  Cells too rare for
+    their weight have probability 1, and ``missed`` lists the margins whose target
+    the document's value therefore falls short of.  Without a share the sample is the
+    largest one that meets all targets, which a single rare value can make very
+    small.  Documents without tokens are never sampled.  The new columns replace any
+    of the same name.
     """
     keys = {f"_{m}": F.coalesce(F.col(m).cast("string"), F.lit(UNKNOWN)) for m in MARGINS}
     named = docs.withColumns(keys)
     cells = named.groupBy(*(F.col(f"_{m}").alias(m) for m in MARGINS)).agg(F.sum("n_tokens").alias("tokens"))
     cells = keep_table(cells, "token-cells")
-    fitted = rake(cells, targets or {m: tempered_targets(cells, m) for m in MARGINS})
-    rates = fitted.withColumn("_rate", F.col("weight") / F.col("tokens"))
-    highest = rates.agg(F.max("_rate")).first()[0] or 1.0
-    rates = rates.select(
-        *(F.col(m).alias(f"_{m}") for m in MARGINS), F.col("weight").alias("_weight"), (F.col("_rate") / highest).alias("_probability")
-    )
+    targets = targets or {m: tempered_targets(cells, m) for m in MARGINS}
+    fitted = rake(cells, targets)
+    scale = common_scale(fitted, share)
+    rates = fitted.withColumn("probability", F.least(F.lit(1.0), F.col("weight") * scale / F.col("tokens")))
+    rates = keep_table(missed_targets(rates, targets), "sampling-rates")
+    rates = rates.select(*(F.col(c).alias(f"_{c}") for c in (*MARGINS, "weight", "probability", "missed")))
     probability = F.when(F.col("n_tokens") > 0, F.coalesce("_probability", F.lit(0.0))).otherwise(F.lit(0.0))
     return (
         named.join(rates, list(keys), "left")
         .withColumn("weight", F.coalesce("_weight", F.lit(0.0)))
         .withColumn("probability", probability)
         .withColumn("sampled", chance(F.col("doc_id"), F.col("text"), seed) < F.col("probability"))
-        .drop(*keys, "_weight", "_probability")
+        .withColumn("missed", F.coalesce("_missed", F.array().cast("array<string>")))
+        .drop(*keys, "_weight", "_probability", "_missed")
     )
