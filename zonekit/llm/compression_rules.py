@@ -1,8 +1,9 @@
 """Quality rules from word statistics and compression bands.
 
 Repetitive text compresses far better than prose and random text far worse.
-Each text is compressed whole and in fixed chunks with zstandard; its ratios
-must lie in the band set for its length.  Word rules reject very short texts
+Each text is compressed whole and in fixed chunks with zstandard, its letters
+as one byte each whatever their script; its ratios must lie in the band set for
+its length.  Word rules reject very short texts
 and texts made of repeated passages before the bands are consulted.
 """
 
@@ -28,9 +29,11 @@ CHUNK_BYTES = 4096
 #: Most chunks, in percent, that may lie outside the chunk band.
 MAX_ODD_CHUNK_PERCENT = 50
 #: (bytes from which it holds, lowest ratio, highest ratio) of original to compressed size.
-#: The highest ratios lie about 6 % above those of the most regular prose of each length.
-BANDS = ((0, 1.05, 2.1), (700, 1.2, 2.2), (1_500, 1.4, 2.35), (3_000, 1.5, 2.5), (8_000, 1.6, 2.65), (32_000, 1.6, 2.8), (128_000, 1.6, 3.1))
-CHUNK_BAND = (1.3, 2.5)
+#: The bands are wide: only clearly random or repetitive texts lie outside.
+BANDS = ((0, 1.05, 2.4), (1_000, 1.3, 2.8), (4_000, 1.5, 3.2), (16_000, 1.6, 3.6), (64_000, 1.6, 4.0))
+CHUNK_BAND = (1.3, 3.0)
+#: First character of the scripts with thousands of signs; those before it are alphabets and syllabaries.
+LARGE_SCRIPTS = 0x2E80
 
 _FIELDS = [
     ("n_words", pa.int64()),
@@ -68,6 +71,22 @@ def repeated_lines(raw: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
+def script_free(text: str) -> bytes:
+    """The text with one byte for each letter of any alphabet, and three for signs of larger scripts.
+
+    UTF-8 takes two or three bytes for a letter outside ASCII, most of them the same
+    throughout a text, so its compression ratio would depend on the script.
+    """
+    if text.isascii():
+        return text.encode()
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    large = codes >= LARGE_SCRIPTS
+    letters = np.where(codes < 0x80, codes, codes & 0x7F | 0x80)
+    table = np.stack([np.where(large, codes >> 12 | 0xE0, letters), codes >> 6 & 0x3F | 0x80, codes & 0x3F | 0x80], axis=1)
+    used = np.stack([np.ones_like(large), large, large], axis=1)
+    return table.astype(np.uint8)[used].tobytes()
+
+
 def text_verdict(text: str | None, compress) -> tuple:
     """The fields of the verdict for one text; ``compress`` is a zstandard compress function."""
     raw = (text or "").encode()
@@ -78,9 +97,10 @@ def text_verdict(text: str | None, compress) -> tuple:
     n_symbols = sum(map(raw.count, (bytes([s]) for s in SYMBOLS)))
     n_repeat = repeated_words(words)
     base_failed = n_words < MIN_WORDS or 100 * n_repeat > MAX_REPEAT_PERCENT * n_words
-    ratio = len(raw) / len(compress(raw)) if raw else 0.0
-    low, high = BANDS[bisect_right(BANDS, len(raw), key=lambda band: band[0]) - 1][1:]
-    chunks = [raw[i : i + CHUNK_BYTES] for i in range(0, len(raw), CHUNK_BYTES)]
+    plain = script_free(text or "")
+    ratio = len(plain) / len(compress(plain)) if plain else 0.0
+    low, high = BANDS[bisect_right(BANDS, len(plain), key=lambda band: band[0]) - 1][1:]
+    chunks = [plain[i : i + CHUNK_BYTES] for i in range(0, len(plain), CHUNK_BYTES)]
     full = [c for c in chunks if len(c) == CHUNK_BYTES]
     odd = sum(not CHUNK_BAND[0] <= CHUNK_BYTES / len(compress(c)) <= CHUNK_BAND[1] for c in full)
     kept = (
