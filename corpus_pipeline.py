@@ -16,6 +16,9 @@ from zonekit.llm import compression_rules, jobs, line_dedup, mixing, near_dedup,
 from zonekit.llm.columns import keep_table
 from zonekit.sources.tables import read_table
 
+#: Documents with at least this many percent of their joint shingles in common are near-duplicates.
+NEAR_PERCENT = 80
+
 
 def apart(docs: DataFrame, *used: str) -> DataFrame:
     """``docs`` with the columns that a stage uses, and the others in a struct where no name can clash."""
@@ -44,7 +47,7 @@ def line_deduplication(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def near_deduplication(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return near_dedup.one_of_each(docs)
+    return near_dedup.one_of_each(docs, NEAR_PERCENT)
 
 
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

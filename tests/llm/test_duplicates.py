@@ -9,6 +9,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tests.llm.conftest import DDL, prose, row
 from zonekit.llm import near_dedup
 from zonekit.llm.components import connected_components
@@ -100,6 +101,18 @@ def test_groups_of_near_copies(request, monkeypatch, table, crowded, block):
     }
 
 
+def test_the_corpus_keeps_one_of_a_pair_above_80_percent(spark, as_table):
+    words = [f"word{i}" for i in range(404)]
+    changed = [f"new{i}" if i % 100 == 50 and i < 400 else word for i, word in enumerate(words)]  # 380 of 420 shingles: 90 %
+    further = [f"new{i}" if i % 50 == 25 and i < 400 else word for i, word in enumerate(words)]  # 360 of 440: 81.8 %
+    other = [f"{word}x" for word in words]
+    docs = as_table([row(1, " ".join(words)), row(2, " ".join(further)), row(3, " ".join(other))], DDL)
+    assert {r.doc_id for r in near_dedup.one_of_each(docs).collect()} == {1, 2, 3}
+    assert {r.doc_id for r in corpus_pipeline.near_deduplication(spark, docs, "").collect()} == {1, 3}
+    near = as_table([row(1, " ".join(words)), row(2, " ".join(changed))], DDL)
+    assert {r.doc_id for r in near_dedup.one_of_each(near).collect()} == {1}
+
+
 def test_one_of_each_keeps_all_columns(odd_docs):
     kept = near_dedup.one_of_each(odd_docs)
     assert kept.columns == odd_docs.columns

@@ -12,7 +12,9 @@ pair of blocks, so no task holds more than two blocks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import cache, partial
 from itertools import groupby
 
 import numpy as np
@@ -25,10 +27,10 @@ from zonekit.llm.columns import keep_table
 from zonekit.llm.components import connected_components
 
 SHINGLE_WORDS = 5
-#: Documents are linked when their sets overlap by at least this many percent of their union.
+#: Documents are linked when their sets overlap by at least this many percent of their union, unless told otherwise.
 MIN_PERCENT = 85
-#: At 85 % likeness a pair shares no region of the longest prefix once in ten thousand times.
-TREES = 20
+#: How often a pair that is just alike enough may share no region of the longest prefix.
+MISS_RATE = 1e-4
 SHORT_PREFIX, PREFIX = 4, 6
 #: Documents in a region of the short prefix from which the longer one is used.
 CROWDED = 50
@@ -41,8 +43,19 @@ STEP_CELLS = 4_000_000
 
 _RANDOM = np.random.default_rng(20_240_501)
 _WORD_FACTORS = _RANDOM.integers(1 << 62, size=SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_TREE_FACTORS = _RANDOM.integers(1 << 62, size=(TREES * PREFIX, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_TREE_MASKS = _RANDOM.integers(1 << 63, size=(TREES * PREFIX, 1), dtype=np.uint64)
+
+
+def trees_for(percent: int) -> int:
+    """Trees in which pairs of this likeness share a region but for the accepted rate of misses."""
+    return math.ceil(math.log(MISS_RATE) / math.log(1 - (min(percent, 99) / 100) ** PREFIX))
+
+
+@cache
+def _tree_hashes(trees: int) -> tuple[np.ndarray, np.ndarray]:
+    """A factor and a mask for each place of each tree's signature."""
+    rng = np.random.default_rng(20_240_502)
+    factors = rng.integers(1 << 62, size=(trees * PREFIX, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    return factors, rng.integers(1 << 63, size=(trees * PREFIX, 1), dtype=np.uint64)
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -63,12 +76,13 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(mixed)
 
 
-def region_keys(codes: np.ndarray) -> list[tuple[int, int]]:
+def region_keys(codes: np.ndarray, trees: int) -> list[tuple[int, int]]:
     """Hashes of the short and the long prefix of the signature in each tree."""
-    lowest = np.full(TREES * PREFIX, np.iinfo(np.uint64).max, np.uint64)
+    factors, masks = _tree_hashes(trees)
+    lowest = np.full(trees * PREFIX, np.iinfo(np.uint64).max, np.uint64)
     for i in range(0, len(codes), STEP):
-        np.minimum(lowest, ((codes[i : i + STEP] ^ _TREE_MASKS) * _TREE_FACTORS).min(axis=1), out=lowest)
-    prefixes = lowest.reshape(TREES, PREFIX)
+        np.minimum(lowest, ((codes[i : i + STEP] ^ masks) * factors).min(axis=1), out=lowest)
+    prefixes = lowest.reshape(trees, PREFIX)
 
     def key(prefix: np.ndarray, tree: int) -> int:
         return xxhash.xxh3_64_intdigest(prefix.tobytes(), seed=tree) - (1 << 63)
@@ -76,14 +90,14 @@ def region_keys(codes: np.ndarray) -> list[tuple[int, int]]:
     return [(key(p[:SHORT_PREFIX], tree), key(p, tree)) for tree, p in enumerate(prefixes)]
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe(batches: Iterator[pa.RecordBatch], trees: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, nodes, short, long = [], [], [], []
         for text in batch["text"]:
             codes = shingles(text.as_py())
             sizes.append(len(codes))
             nodes.append(xxhash.xxh3_128_digest(codes.tobytes()) if len(codes) else None)
-            keys = region_keys(codes) if len(codes) else []
+            keys = region_keys(codes, trees) if len(codes) else []
             short.append([key for key, _ in keys])
             long.append([key for _, key in keys])
         yield pa.RecordBatch.from_arrays(
@@ -98,7 +112,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def linked_pairs(sets: list[np.ndarray]) -> list[tuple[int, int]]:
+def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links between sets that are alike enough: as few as connect all that are connected."""
     n = len(sets)
     sizes = np.array([len(s) for s in sets], np.int64)
@@ -112,7 +126,7 @@ def linked_pairs(sets: list[np.ndarray]) -> list[tuple[int, int]]:
         for row, places in enumerate(held):
             table[row, places[np.searchsorted(places, low) : np.searchsorted(places, low + step)] - low] = 1
         shared += table @ table.T
-    alike = 100 * shared >= MIN_PERCENT * (sizes[:, None] + sizes[None, :] - shared)
+    alike = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
     links, waiting = [], np.ones(n, bool)
     for seed in range(n):
         reached = [seed] if waiting[seed] else []
@@ -126,7 +140,7 @@ def linked_pairs(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     return links
 
 
-def _compare_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_regions(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Links within each run of rows with the same region and blocks."""
     rows = (row for batch in batches for row in zip(batch["task"].to_pylist(), batch["node"], batch["text"], strict=True))
     for _, members in groupby(rows, key=lambda row: row[0]):
@@ -134,7 +148,7 @@ def _compare_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         if len(distinct) < 2:
             continue
         nodes = list(distinct)
-        links = linked_pairs([shingles(text.as_py()) for text in distinct.values()])
+        links = linked_pairs([shingles(text.as_py()) for text in distinct.values()], percent)
         if links:
             yield pa.RecordBatch.from_arrays([pa.array([nodes[pair[i]] for pair in links], pa.binary()) for i in (0, 1)], ["a", "b"])
 
@@ -172,11 +186,11 @@ def _comparisons(described: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     """``doc_id``, ``version``, ``n_shingles``, ``component_id`` and ``kept`` for each row.
 
-    Documents are linked when at least 85 % of their joint five-word shingles are
-    in both.  ``component_id`` is the smallest id that can be reached over links,
+    Documents are linked when at least ``percent`` of a hundred of their joint five-word
+    shingles are in both.  ``component_id`` is the smallest id that can be reached over links,
     ``kept`` tells whether it is the document's own.  Documents without words are
     linked with nothing and kept, and so are rows without an id.  Repeated rows of
     one document share its result.  ``version`` is the hash of the text, null for a
@@ -184,10 +198,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
     schema = "doc_id long, version long, n_shingles long, node binary, short_keys array<long>, long_keys array<long>"
-    described = keep_table(texts.mapInArrow(_describe, schema), "shingle-signatures")
+    described = keep_table(texts.mapInArrow(partial(_describe, trees=trees_for(percent)), schema), "shingle-signatures")
     known = described.where("doc_id is not null")
     compared = texts.join(_comparisons(known), ["doc_id", "version"]).select("task", "node", "text")
-    links = compared.repartition("task").sortWithinPartitions("task").mapInArrow(_compare_regions, "a binary, b binary")
+    links = compared.repartition("task").sortWithinPartitions("task").mapInArrow(partial(_compare_regions, percent=percent), "a binary, b binary")
     roots = connected_components(links)
 
     classes = known.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("lowest"))
@@ -204,8 +218,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def one_of_each(docs: DataFrame) -> DataFrame:
+def one_of_each(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     """The rows of ``docs`` that are kept, with all their columns; repeated rows share one fate."""
-    dropped = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("_doc"), F.col("version").alias("_version"))
+    dropped = near_duplicates(docs, percent).where("not kept").select(F.col("doc_id").alias("_doc"), F.col("version").alias("_version"))
     same = (docs["doc_id"] == dropped["_doc"]) & F.xxhash64(docs["text"]).eqNullSafe(dropped["_version"])
     return docs.join(dropped, same, "left_anti")
