@@ -48,6 +48,21 @@ def test_lines_shared_with_the_nearest_page_go(as_table):
     }
 
 
+def test_copies_of_a_page_do_not_empty_it(as_table):
+    def page(line, views):
+        return f"<body><div>Welcome to the site</div><p>{line}</p><p>Read {views} times</p><div>All rights reserved</div>"
+
+    rows = [
+        (1, "http://a.example/news/1", page("First story", 5)),
+        (2, "http://a.example/news/1", page("First story", 5)),
+        (3, "http://a.example/news/1?print=1", page("First story", 12)),
+        (4, "http://a.example/news/2", page("Second story", 7)),
+        (5, "http://a.example/news/2?print=1", page("Second story", 7)),
+    ]
+    found = texts(as_table, rows)
+    assert found == {i: f"First story\nRead {n} times" for i, n in ((1, 5), (2, 5), (3, 12))} | {i: "Second story\nRead 7 times" for i in (4, 5)}
+
+
 def test_no_pages(as_table):
     assert texts(as_table, []) == {}
 

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonekit.llm.columns import arrow_column
+from zonekit.llm.columns import arrow_column, keep_table
 from zonekit.llm.neighbours import with_next
 
 #: What markup says about a line.
@@ -53,6 +53,7 @@ MARKUP = re.compile(
     r"|<[!?/][^<>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
+DIGITS = re.compile(r"\d+")
 NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
 
@@ -150,6 +151,12 @@ def shared_lines(lines: Sequence, other: Sequence) -> set[int]:
     return found
 
 
+def page_look(lines: list[str]) -> int:
+    """A signed 64-bit hash of the lines that a page has, whatever numbers, dates and counters they hold."""
+    seen = sorted({DIGITS.sub("0", line) for line in lines})
+    return xxhash.xxh3_64_intdigest("\n".join(seen)) - (1 << 63)
+
+
 def line_codes(lines: list[str]) -> list[int]:
     """A signed 64-bit hash of each line."""
     return [xxhash.xxh3_64_intdigest(line) - (1 << 63) for line in lines]
@@ -167,27 +174,37 @@ def _codes(pages: pa.Array) -> pa.Array:
     return pa.array([line_codes(page_lines(page.as_py())[0]) for page in pages], pa.list_(pa.int64()))
 
 
+def _looks(pages: pa.Array) -> pa.Array:
+    return pa.array([page_look(page_lines(page.as_py())[0]) for page in pages], pa.int64())
+
+
 def _texts(pages: pa.Array, others: pa.Array) -> pa.Array:
     return pa.array([own_text(page.as_py(), other.as_py() or []) for page, other in zip(pages, others, strict=True)], pa.string())
 
 
 def nearest_pages(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``version`` and ``other``, the line codes of the nearest page of the same host.
+    """``page_id``, ``version`` and ``other``, the line codes of the nearest different page of the same host.
 
-    That is the next page in order of URL path and id, for the last page of a host
-    the one before it.  The only page of a host has no row.
+    That is the next page in order of URL path, for the last page of a host the one
+    before it.  Pages of a host with the same lines but for numbers are copies: they
+    count as one page, at the first of their paths, so none is compared with its own
+    copy.  Pages without lines are no neighbours.  The only page of a host has no row.
     """
-    parts = [F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z]+://)?([^/?#]*)([^?#]*)", i) for i in (1, 2)]
-    ordered = with_next(
-        pages.select(parts[0].alias("host"), parts[1].alias("path"), "page_id", "version", arrow_column(_codes, pa.list_(pa.int64()))("html").alias("codes"))
-    )
-    pairs = ordered.where("this.host = next.host")
+    host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z]+://)?([^/?#]*)([^?#]*)", i) for i in (1, 2))
+    look = arrow_column(_looks, pa.int64())("html").alias("look")
+    codes = arrow_column(_codes, pa.list_(pa.int64()))("html").alias("codes")
+    seen = pages.select(host.alias("host"), path.alias("path"), look, codes).where(F.size("codes") > 0)
+    different = seen.groupBy("host", "look").agg(F.min(F.struct("path", "codes")).alias("first")).select("host", "look", "first.*")
+    different = keep_table(different, "different-pages")
+    pairs = with_next(different.select("host", "path", "look")).where("this.host = next.host")
     both = [
-        pairs.select(f"{page}.page_id", f"{page}.version", F.struct(F.lit(rank).alias("rank"), F.col(f"{other}.codes").alias("codes")).alias("near"))
+        pairs.select(f"{page}.host", f"{page}.look", F.struct(F.lit(rank).alias("rank"), F.col(f"{other}.look").alias("look")).alias("near"))
         for rank, (page, other) in enumerate((("this", "next"), ("next", "this")))
     ]
-    nearest = both[0].unionByName(both[1]).groupBy("page_id", "version").agg(F.min("near").alias("near"))
-    return nearest.select("page_id", "version", F.col("near.codes").alias("other"))
+    nearest = both[0].unionByName(both[1]).groupBy("host", "look").agg(F.min("near")["look"].alias("near_look"))
+    others = different.select("host", F.col("look").alias("near_look"), F.col("codes").alias("other"))
+    nearest = nearest.join(others, ["host", "near_look"]).select("host", "look", "other")
+    return pages.select("page_id", "version", host.alias("host"), look).distinct().join(nearest, ["host", "look"]).select("page_id", "version", "other")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
