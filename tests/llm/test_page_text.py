@@ -63,6 +63,14 @@ def test_copies_of_a_page_do_not_empty_it(as_table):
     assert found == {i: f"First story\nRead {n} times" for i, n in ((1, 5), (2, 5), (3, 12))} | {i: "Second story\nRead 7 times" for i in (4, 5)}
 
 
+def test_articles_in_a_wrapper_are_text():
+    for wrapper in ("form", "div class='content-sidebar-wrap'"):
+        html = f"<body><{wrapper}><p>No</p><article><p>Yes</p><div class='comments'><article>No</article></div></article><nav><article>No</article></nav>"
+        assert own_text(html, []) == "Yes"
+        assert own_text(html.replace("<article><p>", "<main><p>").replace("</article><nav>", "</main><nav>"), []) == "Yes"
+    assert own_text("<template><article>No</article></template><div id=comments><article class=comment>No</article></div>", []) == ""
+
+
 def test_no_pages(as_table):
     assert texts(as_table, []) == {}
 

@@ -22,13 +22,15 @@ from pyspark.sql import functions as F
 from zonekit.llm.columns import arrow_column, keep_table
 from zonekit.llm.neighbours import with_next
 
-#: What markup says about a line.
-UNNAMED, ARTICLE, FURNITURE, UNSEEN = range(4)
+#: What markup says about a line.  A wrapper looks like furniture but may hold the article, an inset is furniture in an article.
+UNNAMED, ARTICLE, WRAPPER, FURNITURE, INSET, UNSEEN = range(6)
 
 CONTENT = frozenset(("article", "main"))
 #: Elements that hold nothing a reader sees as text, and such that never hold main text.
 HIDDEN = frozenset("head noscript template svg iframe object select textarea button dialog".split())
-ASIDE = frozenset("form nav aside footer".split())
+ASIDE = frozenset("nav aside footer".split())
+#: An element that holds main text only in an article of its own.
+FORM = "form"
 #: Elements that hold main text only inside an article.
 SITE_ONLY = frozenset(("header",))
 ASIDE_NAMES = re.compile(
@@ -57,20 +59,41 @@ DIGITS = re.compile(r"\d+")
 NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
 
+def _named_role(attributes: str) -> int:
+    """What the names of an element say about its lines."""
+    found = UNNAMED
+    for name, *values in NAMES.findall(attributes or ""):
+        value = "".join(values)
+        if name.lower() == "role":
+            found = max(found, FURNITURE if value.lower() in ASIDE_ROLES else UNNAMED)
+        elif ASIDE_NAMES.search(value):
+            found = max(found, WRAPPER)
+    return found
+
+
 def _role(tag: str, attributes: str, around: int) -> int:
-    """What an element says about its lines, given what the element around it says."""
-    if around >= FURNITURE:
-        return max(around, UNSEEN if tag in HIDDEN else around)
-    if tag in HIDDEN:
+    """What an element says about its lines, given what the element around it says.
+
+    Forms and elements named like a sidebar may wrap the whole page, so an article
+    in them is text.  In menus, asides and footers, and where it is itself named like
+    a comment or advert, it is a teaser or a comment; only ``main`` is text there too.
+    """
+    if around == UNSEEN or tag in HIDDEN:
         return UNSEEN
-    if tag in ASIDE or tag in SITE_ONLY and around != ARTICLE:
-        return FURNITURE
-    if attributes and tag not in ("html", "body") and tag not in CONTENT:
-        for name, *values in NAMES.findall(attributes):
-            value = "".join(values)
-            if value.lower() in ASIDE_ROLES if name.lower() == "role" else ASIDE_NAMES.search(value):
-                return FURNITURE
-    return ARTICLE if tag in CONTENT else around
+    if around == INSET or around == ARTICLE and tag in CONTENT:
+        return around
+    if tag in CONTENT:
+        teaser = tag != "main" and (around == FURNITURE or around == WRAPPER and _named_role(attributes))
+        return around if teaser else ARTICLE
+    if tag in ASIDE:
+        own = FURNITURE
+    elif tag == FORM or tag in SITE_ONLY and around != ARTICLE:
+        own = WRAPPER
+    else:
+        own = UNNAMED if tag in ("html", "body") else _named_role(attributes)
+    if own == UNNAMED:
+        return around
+    return INSET if around == ARTICLE else max(around, own)
 
 
 def page_lines(html: str | None) -> tuple[list[str], list[int]]:
