@@ -21,3 +21,4 @@ def test_every_stage_keeps_the_columns(as_table, spark):
     assert counts[:2] == [40, 40] and counts[2] <= 40 and 0 < counts[3] <= counts[2]
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()
     assert len(encoded) == counts[3] and all(r.n_tokens == len(r.token_ids) > 0 for r in encoded)
+    assert all(r.same_again for r in encoded)
