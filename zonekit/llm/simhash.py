@@ -20,6 +20,11 @@ LANES = (1 << HALF) | 1
 LONGEST_WEIGHED = 16
 #: Fingerprints differing in at most this many bits are close.
 RADIUS = 3
+#: Partners are searched for documents whose id this number divides.
+SEARCHED = 20
+#: Bits in which partners may differ.  Nine of ten copies with 2 % of their words
+#: changed lie within 11 bits; from 12 bits on, most pairs are unrelated texts.
+PARTNER_RADIUS = 11
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -92,6 +97,52 @@ def close_fingerprints(found: DataFrame, radius: int = RADIUS) -> DataFrame:
     return tables.join(other, close & near, "left_semi").select("fingerprint").distinct()
 
 
+def _half(fingerprint: str, number: int) -> Column:
+    """The first or second 64 bits of a fingerprint as a signed number."""
+    return F.conv(F.substring(fingerprint, 1 + number * 16, 16), 16, -10).cast("long")
+
+
+def partners(searched: DataFrame, found: DataFrame, radius: int = PARTNER_RADIUS) -> DataFrame:
+    """All pairs of a ``fingerprint`` in ``searched`` and an ``other`` in ``found`` within ``radius`` bits.
+
+    Both tables hold distinct fingerprints; ``found`` may have further columns, which
+    are returned.  ``distance`` is 0 where a fingerprint meets itself.  The bits are
+    cut into more than ``radius`` / 2 blocks, so close fingerprints differ in at most
+    one bit of some block.  Searched ones look up each of their blocks as it is and
+    with each bit flipped; a pair is taken in the first block that finds it.
+    """
+    if not 0 <= radius < BITS:
+        raise ValueError(f"the radius must lie between 0 and {BITS - 1}")
+    in_half = min(radius // 4 + 1, BITS // 2)
+    edges = [BITS // 2 * i // in_half for i in range(in_half + 1)]
+    widest = max(high - low for low, high in zip(edges, edges[1:]))
+
+    def blocks(halves: list[Column]) -> list[Column]:
+        cut = [(low, BITS // 2 - high + low) for low, high in zip(edges, edges[1:])]
+        return [F.shiftrightunsigned(F.shiftleft(half, unused - low), unused) for half in halves for low, unused in cut]
+
+    def placed(rows: DataFrame, *names: str) -> DataFrame:
+        halves = rows.select(*(c for c in rows.columns if c != "fingerprint"), *(_half("fingerprint", i).alias(n) for i, n in enumerate(names)))
+        return halves.select("*", F.posexplode(F.array(*blocks([F.col(n) for n in names]))).alias("place", "block"))
+
+    one = F.lit(1).cast("long")
+    flips = F.array(F.lit(0).cast("long"), *(F.shiftleft(one, bit) for bit in range(widest)))
+    probes = placed(searched.select("fingerprint"), "a", "b").withColumn("flip", F.explode(flips))
+    probes = probes.select("a", "b", "place", F.col("block").bitwiseXOR(F.col("flip")).alias("block"))
+    others = placed(found, "c", "d").withColumnsRenamed({"place": "other_place", "block": "other_block"})
+    differing = [F.col("a").bitwiseXOR(F.col("c")), F.col("b").bitwiseXOR(F.col("d"))]
+    bits = F.bit_count(differing[0]) + F.bit_count(differing[1])
+    first = F.coalesce(*(F.when(F.bit_count(block) <= 1, F.lit(i)) for i, block in enumerate(blocks(differing))))
+    same = (F.col("place") == F.col("other_place")) & (F.col("block") == F.col("other_block"))
+    pairs = probes.join(others, same & (bits <= radius) & (first == F.col("place")))
+
+    def text(*halves: str) -> Column:
+        return F.lower(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves)))
+
+    further = [c for c in found.columns if c != "fingerprint"]
+    return pairs.select(text("a", "b").alias("fingerprint"), text("c", "d").alias("other"), bits.alias("distance"), *further)
+
+
 def compare_with_edits(docs: DataFrame) -> DataFrame:
     """Fingerprint of each document beside those of an edited version and of the next document.
 
@@ -99,8 +150,13 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     largest.  The edited version replaces the last half of the text by the start
     of the next one.  Texts that share an id are documents of their own, ordered by
     the hash ``version`` of the text; repeated rows give one row.  Null texts count
-    as empty and null ids come last.  ``near_copy`` tells whether a different
-    fingerprint lies within the search radius.
+    as empty and null ids come last.  ``near_copy`` tells whether another document
+    has the same fingerprint or one within ``RADIUS`` bits.
+
+    ``partners`` holds, for documents whose id is divisible by ``SEARCHED``, every
+    fingerprint within ``PARTNER_RADIUS`` bits that another document has, nearest
+    first: its distance, the lowest id with it, the fingerprint, and how many other
+    documents have it.  It is null for the documents that are not searched.
     """
     text = F.coalesce("text", F.lit(""))
     texts = docs.select("doc_id", F.xxhash64(text).alias("version"), F.length(text).cast("long").alias("n_chars"), text.alias("text"))
@@ -121,8 +177,18 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     edited = edited.withColumn("edited_sha256", F.sha2(F.col("text").cast("binary"), 256))
     edited = fingerprints(edited, "doc_id", "version", "n_chars", "edited_sha256").withColumnRenamed("fingerprint", "edited_fingerprint")
 
-    close = close_fingerprints(found).withColumn("close", F.lit(True))
-    marked = found.join(close, "fingerprint", "left")
+    searched = F.col("doc_id") % SEARCHED == 0
+    holders = found.groupBy("fingerprint").agg(
+        F.count("*").alias("documents"), F.min("doc_id").alias("first_id"), F.coalesce(F.max(searched), F.lit(False)).alias("searched")
+    )
+    holders = keep_table(holders, "distinct-fingerprints")
+    near = partners(holders.where("searched"), holders.select("fingerprint", "documents", "first_id"))
+    near = near.withColumn("documents", F.col("documents") - (F.col("distance") == 0).cast("long")).where("documents > 0")
+    partner = F.struct("distance", "first_id", F.col("other").alias("fingerprint"), "documents")
+    near = near.groupBy("fingerprint").agg(F.array_sort(F.collect_list(partner)).alias("partners"))
+    close = close_fingerprints(holders).unionByName(holders.where("documents > 1").select("fingerprint")).distinct()
+    marked = found.join(close.withColumn("close", F.lit(True)), "fingerprint", "left").join(near, "fingerprint", "left")
+    marked = marked.withColumn("partners", F.when(searched, F.coalesce("partners", F.array())))
     following = pairs.select("next.doc_id", "next.version", F.col("this.doc_id").alias("next_id"), F.col("this.version").alias("next_version"))
     others = found.select(F.col("doc_id").alias("next_id"), F.col("version").alias("next_version"), F.col("fingerprint").alias("next_fingerprint"))
     marked = marked.drop("n_chars")
@@ -137,6 +203,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
         likeness("fingerprint", "next_fingerprint").alias("near_next"),
         F.coalesce("close", F.lit(False)).alias("near_copy"),
+        "partners",
     )
 
 
