@@ -59,9 +59,9 @@ def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether decoding and encoding them again gives the same ids."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_FILE)
-    encoded = docs.select("doc_id", "lang", "source", word_bpe.bpe_encode(F.col("text"), path).alias("token_ids"))
-    again = word_bpe.bpe_encode(word_bpe.bpe_decode(F.col("token_ids"), path), path)
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "same_again": again == F.col("token_ids")})
+    encoded = docs.select("doc_id", "lang", "source", word_bpe.bpe_encode_checked(F.col("text"), path).alias("encoded"))
+    n_tokens = F.size("encoded.token_ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "lang", "source", "encoded.token_ids", n_tokens, "encoded.same_again")
 
 
 STAGES = [

@@ -253,3 +253,30 @@ def bpe_decode(ids: Column, tokenizer_file: str) -> Column:
     """The text that token ids stand for; an empty array gives an empty text."""
     definition = _definition(tokenizer_file)
     return arrow_column(lambda ids: _join_tokens(_token_names(definition), ids), pa.string())(ids)
+
+
+def _plain_text(decoded: str) -> str:
+    """Decoded token names as text again: bytes instead of their characters, and a space after each word."""
+    joined = decoded.replace(" ", "").replace(WORD_END, " ")
+    return joined.translate(_bytes_of_characters()).encode("latin-1", "replace").decode("utf-8", "replace")
+
+
+@lru_cache(maxsize=1)
+def _bytes_of_characters() -> dict[int, int]:
+    return {ord(character): byte for byte, character in enumerate(byte_characters())}
+
+
+def bpe_encode_checked(text: Column, tokenizer_file: str) -> Column:
+    """``token_ids`` as by ``bpe_encode``, and ``same_again``: whether decoding and encoding them gives the same ids.
+
+    All steps share one Python worker, so the encoder's tables are held only once.
+    """
+    definition = _definition(tokenizer_file)
+
+    def encode(texts: pa.Array) -> pa.Array:
+        ids = _load(definition).encode(texts.to_pylist())
+        again = _load(definition).encode([_plain_text(line) for line in _join_tokens(_token_names(definition), ids).to_pylist()])
+        same = pa.array([a.equals(b) for a, b in zip(ids, again, strict=True)], pa.bool_())
+        return pa.StructArray.from_arrays([ids, same], ["token_ids", "same_again"])
+
+    return arrow_column(encode, pa.struct([("token_ids", pa.list_(pa.int32())), ("same_again", pa.bool_())]))(text)
