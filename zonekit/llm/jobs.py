@@ -7,11 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonekit.llm import compression_rules, line_dedup, mixing, near_dedup, page_text, rule_classifier, secrets, simhash, toxicity, word_bpe
+from zonekit.llm import compression_rules, line_dedup, mixing, near_dedup, page_text, rule_classifier, secrets, simhash, token_store, toxicity, word_bpe
 from zonekit.sources.tables import read_table
 
 #: File in the folder named by ``TOKENIZER_DIR`` that texts are encoded with.
 TOKENIZER_FILE = "word_bpe_49k.json"
+#: Token id that ends each stored document.
+END_ID = 2
 
 
 def _digest(text: Column) -> Column:
@@ -93,3 +95,11 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word statistics and the compression-band verdict of every document."""
     verdict = compression_rules.quality_verdict(F.col("text")).alias("verdict")
     return read_table(spark, data_dir, "documents").select("doc_id", verdict).select("doc_id", "verdict.*")
+
+
+def store_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from the store they were written to."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    store = token_store.write_tokens(read_table(spark, data_dir, "documents"), path, END_ID)
+    found = token_store.read_tokens(token_store.stored_keys(spark, store), store)
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
