@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonekit.llm import compression_rules, line_dedup, mixing, near_dedup, page_text, rule_classifier, secrets, simhash, token_store, toxicity, word_bpe
+from zonekit.llm import compression_rules, lexical_search, line_dedup, mixing, near_dedup, page_text, rule_classifier, secrets, simhash, token_store, toxicity, word_bpe
 from zonekit.sources.tables import read_table
 
 #: File in the folder named by ``TOKENIZER_DIR`` that texts are encoded with.
@@ -103,3 +103,8 @@ def store_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     store = token_store.write_tokens(read_table(spark, data_dir, "documents"), path, END_ID)
     found = token_store.read_tokens(token_store.stored_keys(spark, store), store)
     return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def search_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents closest to every benchmark item, to see which items the corpus gives away."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

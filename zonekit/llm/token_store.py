@@ -15,6 +15,7 @@ that ended are listed, so lost or repeated tasks leave the store right.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -29,11 +30,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from zonekit.llm.word_bpe import SEPARATORS
+from zonekit.llm.word_bpe import SEPARATORS, WORD_END
 from zonekit.session import new_output_dir
 
 #: Chunks of text between white space whose ids a worker remembers.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
+#: A word of Latin letters and the marks after it: always two separate pieces.
+WORD = re.compile("([a-zà-öø-ÿ]+)([.,;:!?]*)")
 #: Characters of text that are encoded together.
 GROUP_CHARS = 1_000_000
 #: Keys in one part of the index, on average.
@@ -49,7 +52,9 @@ READ_BYTES = 16_000_000
 class ChunkEncoder:
     """Encodes texts with the tokenizers library, every distinct chunk between white space once.
 
-    Only for vocabularies that drop white space, whose chunks do not depend on each other.
+    For lower-casing vocabularies that drop white space and end words in ``</w>``:
+    there a chunk is encoded alike wherever it stands, and many words can be encoded
+    as one text and told apart by their last tokens.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -57,33 +62,67 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.kind = np.dtype("<u2" if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        size = 1 + max(self.tokenizer.get_vocab_size(), *vocabulary.values(), end_id)
+        self.kind = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self.end = np.array([end_id], self.kind).tobytes()
+        self.last = np.zeros(size, bool)
+        self.last[[number for token, number in vocabulary.items() if token.endswith(WORD_END)]] = True
+        #: How special tokens begin, whose case counts.
+        self.special = os.path.commonprefix([token.content for token in self.tokenizer.get_added_tokens_decoder().values()])
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text and the end id, as stored; a null text counts as empty."""
         found, group, size = [], [], 0
         for text in texts:
-            text = text or ""
-            group.append(regex.split(r"\s+", text) if SEPARATORS.search(text) else text.split())
-            size += len(text)
+            group.append(self._chunks(text or ""))
+            size += len(text or "")
             if size > GROUP_CHARS:
                 found += self._encode_group(group)
                 group, size = [], 0
         return found + self._encode_group(group)
 
+    def _chunks(self, text: str) -> list[str]:
+        if self.special not in text:
+            try:
+                text.encode("latin-1")  # there, Python lower-cases as the library does
+                text = text.lower()
+            except UnicodeEncodeError:
+                pass
+        return regex.split(r"\s+", text) if SEPARATORS.search(text) else text.split()
+
     def _encode_group(self, texts: list[list[str]]) -> list[bytes]:
         new = set().union(*texts).difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
             new = set().union(*texts)
-        chunks = list(new)
-        for chunk, encoding in zip(chunks, self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False), strict=True):
-            self.known[chunk] = np.array(encoding.ids, self.kind).tobytes()
+        self._learn(new)
         known = self.known.__getitem__
         return [b"".join(map(known, chunks)) + self.end for chunks in texts]
 
+    def _learn(self, chunks: set[str]) -> None:
+        known, words, others, ended = self.known, set(), set(), []
+        for chunk in chunks:
+            match = WORD.fullmatch(chunk)
+            if match is None:
+                others.add(chunk)
+                continue
+            word, marks = match.groups()
+            words.add(word)
+            if marks:
+                others.add(marks)
+                ended.append((chunk, word, marks))
+        words = list(words.difference(known))
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.int64)
+        cuts = ((np.flatnonzero(self.last[ids]) + 1) * self.kind.itemsize).tolist()
+        raw = ids.astype(self.kind).tobytes()
+        known.update(zip(words, [raw[low:high] for low, high in zip([0, *cuts], cuts)], strict=True))
+        others = list(others.difference(known))
+        for chunk, encoding in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            known[chunk] = np.array(encoding.ids, self.kind).tobytes()
+        known.update((chunk, known[word] + known[marks]) for chunk, word, marks in ended)
+
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str, end_id: int) -> ChunkEncoder:
