@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from zonekit.llm import spelling
@@ -60,6 +61,13 @@ def test_words_of_texts(as_table, text, words):
     assert [r.word for r in spelling.words_of(docs).collect()] == words
 
 
+def test_short_words_beside_a_long_one():
+    index = spelling.WordIndex(["abcdefghijklmnopqrst", "abc", "abd"])
+    pairs = index.one_error(np.arange(3), index.lengths // 2)
+    assert [pair.tolist() for pair in pairs] == [[], []]
+    assert [pair.tolist() for pair in index.one_error(np.arange(3), np.zeros(3, int))] == [[1, 2], [2, 1]]
+
+
 def test_long_words_and_no_words(as_table):
     long = "ab" * 3_000
     words = as_table([(long,)] * 5 + [(long[1:],)], "word string")

@@ -87,7 +87,7 @@ class WordIndex:
             word, first, last = (np.concatenate(x) for x in ((word, clean[row]), (first, inner[0]), (last, inner[1])))
             if rest == 0:
                 break
-            own = text[starts + rest - 1]
+            own = text.take(starts + rest - 1, mode="clip")  # only read for words with as many letters left
             first, last = step[first, own[word]], step[last, own[word]]
             # Another letter, or none, in place of this word's.
             other = letter != own[clean[row]]
