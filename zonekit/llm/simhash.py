@@ -164,18 +164,16 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     # In ascending order, "next" is the document that takes the start of "this" one.
     pairs = keep_table(with_next(found.select("doc_id", "version", "n_chars"), cyclic=True), "next-documents")
 
-    givers = pairs.select("this.doc_id", "this.version", F.col("next").alias("taker"))
-    given = _match(texts, givers, "doc_id", "version")
-    nothing = F.lit(None).cast("string")
-    half = F.expr("left(text, int(n_chars - floor(n_chars / 2)))")
-    start = F.expr("left(text, int(floor(taker.n_chars / 2)))")
-    pieces = F.array(
-        F.struct("doc_id", "version", "n_chars", half.alias("head"), nothing.alias("tail")),
-        F.struct("taker.doc_id", "taker.version", "taker.n_chars", nothing.alias("head"), start.alias("tail")),
-    )
-    edited = given.select(F.inline(pieces)).groupBy("doc_id", "version", "n_chars").agg(F.concat(F.max("head"), F.max("tail")).alias("text"))
+    # Whole texts move once, to their own key. Heads stay there, and only starts go on to their takers.
+    givers = pairs.select(_key("this").alias("key"), "this.doc_id", "this.version", _key("next").alias("taker"), F.col("next.n_chars").alias("taker_chars"))
+    given = texts.select(_key().alias("key"), "text").join(givers, "key")
+    n_chars = F.length("text").cast("long")
+    heads = given.select("key", "doc_id", "version", n_chars.alias("n_chars"), F.left("text", (n_chars - F.floor(n_chars / 2)).cast("int")).alias("head"))
+    starts = given.select("taker", F.left("text", F.floor(F.col("taker_chars") / 2).cast("int")).alias("start"))
+    starts = starts.groupBy(F.col("taker").alias("key")).agg(F.max("start").alias("start"))
+    edited = heads.join(starts, "key").select("key", "doc_id", "version", "n_chars", F.concat("head", "start").alias("text"))
     edited = edited.withColumn("edited_sha256", F.sha2(F.col("text").cast("binary"), 256))
-    edited = fingerprints(edited, "doc_id", "version", "n_chars", "edited_sha256").withColumnRenamed("fingerprint", "edited_fingerprint")
+    edited = fingerprints(edited, "key", "doc_id", "version", "n_chars", "edited_sha256").withColumnRenamed("fingerprint", "edited_fingerprint")
 
     searched = F.col("doc_id") % SEARCHED == 0
     holders = found.groupBy("fingerprint").agg(
@@ -207,6 +205,12 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     )
 
 
+def _key(row: str | None = None) -> Column:
+    """A text that names a version of a document, also where the id is null."""
+    prefix = f"{row}." if row else ""
+    return F.concat_ws(":", f"{prefix}version", f"{prefix}doc_id")
+
+
 def _match(left: DataFrame, right: DataFrame, doc_id: str, version: str) -> DataFrame:
     """Inner join on id and version in which null ids are equal."""
     same = left[doc_id].eqNullSafe(right[doc_id]) & (left[version] == right[version])
