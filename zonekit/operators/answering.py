@@ -1,37 +1,31 @@
 """Answering tables of questions with the service's JSON responses.
 
-All questions of a batch are answered together: their distinct boxes become
-*tasks* (a box with a threshold for Q1-Q4, a box with a bucket count for Q5),
-one ``zone_join`` pairs every task with the buildings inside its box, and a
-single grouped aggregate yields each task's count, area sum, known-area count
-and bucket counts.  Responses are then assembled per question from one or two
-task rows, so a question asked a million times is computed once.
+All questions of a batch are answered together: they become distinct *tasks* (a
+box with a threshold for Q1-Q4, a box with a bucket count for Q5).  Confidences are
+rounded down to the thresholds and bucket edges in use, which changes no answer,
+and totals of cells give each box its buildings by rounded confidence (see
+``pyramid``), from which its tasks take theirs.  Responses are then assembled per
+question from one or two task rows, so a question asked a million times is
+computed once.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonekit.functions.geometry import box_area_km2, density
 from zonekit.functions.histogram import bucket_edge, bucket_of
+from zonekit.operators.pyramid import box_totals, floor_to
 from zonekit.operators.requests import QUESTION, question_match
-from zonekit.operators.spatial import zone_join
-from zonekit.session import new_output_dir
+from zonekit.session import materialize
 
 _BOUNDS = ("lat_min", "lat_max", "lon_min", "lon_max")
 _JSON_OPTIONS = {"ignoreNullFields": "false"}
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared folder and continue from the files.
-
-    Used on intermediate tables (distinct questions, their aggregates and answers)
-    that several later steps read and that must not be computed again for each.
-    """
-    folder = new_output_dir(df.sparkSession, "step")
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+#: With more thresholds and bucket edges than this, confidences stay as they are.
+MAX_CUTS = 250
 
 
 def _task(box: Column, kind: str, param: Column) -> Column:
@@ -49,6 +43,15 @@ def _side_b_task() -> Column:
     return F.when(F.col("query_type") == "q4", _task(F.col("box_b"), "t", F.col("confidence_min")))
 
 
+def _confidence_cuts(tasks: DataFrame) -> list[float]:
+    """Confidences at which some task tells buildings apart; none if they are too many."""
+    params = tasks.select("_task.kind", "_task.param").distinct().limit(MAX_CUTS + 1).collect()
+    cuts = {row.param for row in params if row.kind == "t"}
+    for bins in {int(row.param) for row in params if row.kind == "h"}:
+        cuts |= {i * (1.0 / bins) for i in range(bins)} | {1.0, math.nextafter(1.0, 2.0)}
+    return sorted(cuts) if max(len(params), len(cuts)) <= MAX_CUTS else []
+
+
 def task_stats(buildings: DataFrame, questions: DataFrame) -> DataFrame:
     """Aggregates of every distinct task of ``questions`` over clean buildings.
 
@@ -63,18 +66,22 @@ def task_stats(buildings: DataFrame, questions: DataFrame) -> DataFrame:
         .where(F.col("_task").isNotNull())
         .distinct()
     )
-    boxes = tasks.select("_task", *[F.col("_task.box")[b].alias(b) for b in _BOUNDS])
-    members = zone_join(buildings, boxes)
+    tasks = materialize(tasks)
+    boxes = materialize(tasks.select("_task.box").distinct().select("box", F.monotonically_increasing_id().alias("box_id")))
+    cuts = _confidence_cuts(tasks)
+    if cuts:
+        rounded = floor_to(F.col("confidence"), cuts)
+        buildings = buildings.withColumn("confidence", rounded).where(F.col("confidence").isNotNull())
+    totals = box_totals(buildings, boxes.select("box_id", *[F.col("box")[b].alias(b) for b in _BOUNDS]))
+    placed = tasks.join(boxes, tasks["_task.box"] == boxes["box"]).select("_task", "box_id")
     kind = F.col("_task.kind")
     param = F.col("_task.param")
-    members = members.where(
+    members = totals.join(placed, "box_id").where(
         ((kind == "t") & (F.col("confidence") >= param)) | ((kind == "h") & (F.col("confidence") >= 0))
     )
     bucket = F.when(kind == "h", bucket_of(F.col("confidence"), param.cast("int")))
     per_bucket = members.groupBy("_task", bucket.alias("bucket")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("area_in_meters").alias("area_sum"),
-        F.count("area_in_meters").alias("area_n"),
+        F.sum("n").alias("n"), F.sum("area_sum").alias("area_sum"), F.sum("area_n").alias("area_n")
     )
     return per_bucket.groupBy("_task").agg(
         F.sum("n").alias("n"),

@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zonekit.operators.answering import answer_questions, materialize
+from zonekit.operators.answering import answer_questions
 from zonekit.operators.requests import QUESTION, distinct_requests, question_match
+from zonekit.session import materialize
 
 DEFAULT_NAMESPACE = "ns-main"
 DEFAULT_TTL_SECONDS = 3600

@@ -54,7 +54,7 @@ def filter_bbox(buildings: DataFrame, box: Sequence[float], confidence_min: floa
     )
 
 
-def _inside(prefix: str = "") -> Column:
+def inside(prefix: str = "") -> Column:
     return (
         (F.col("latitude") >= F.col(f"{prefix}lat_min"))
         & (F.col("latitude") <= F.col(f"{prefix}lat_max"))
@@ -63,7 +63,7 @@ def _inside(prefix: str = "") -> Column:
     )
 
 
-def _on_grid(degrees: str) -> Column:
+def on_grid(degrees: str) -> Column:
     """A bound or position moved to the edge of the grid if it lies beyond; NaN counts as largest."""
     return F.greatest(F.lit(-_GRID_LIMIT_DEG), F.least(F.lit(_GRID_LIMIT_DEG), F.col(degrees)))
 
@@ -72,13 +72,13 @@ def _cell_sizes(cell_deg: float) -> list[float]:
     return [cell_deg * float(2**k) for k in range(_MAX_LEVEL + 1)]
 
 
-def _axis_level(lo: str, hi: str, cell_deg: float, per_axis: int) -> Column:
+def axis_level(lo: str, hi: str, cell_deg: float, per_axis: int) -> Column:
     """Smallest level whose cells cut ``[lo, hi]`` into at most ``per_axis`` cells.
 
     An extent ``e`` spans at most ``e / s + 1`` cells of size ``s``, so
     ``s >= e / (per_axis - 1)`` suffices: ``k = ceil(log2(e / ((per_axis - 1) * cell_deg)))``.
     """
-    ratio = (_on_grid(hi) - _on_grid(lo)) / F.lit((per_axis - 1) * cell_deg)
+    ratio = (on_grid(hi) - on_grid(lo)) / F.lit((per_axis - 1) * cell_deg)
     k = F.when(ratio > 1, F.ceil(F.log2(ratio))).otherwise(F.lit(0))
     return F.least(k, F.lit(_MAX_LEVEL)).cast("int")
 
@@ -105,9 +105,9 @@ def zone_join(
         raise ValueError(f"zone columns clash with building columns: {sorted(clash)}")
     sizes = _cell_sizes(cell_deg)
     ordered = (F.col("lat_min") <= F.col("lat_max")) & (F.col("lon_min") <= F.col("lon_max"))
-    level = F.greatest(_axis_level("lat_min", "lat_max", cell_deg, max_cells_per_axis), _axis_level("lon_min", "lon_max", cell_deg, max_cells_per_axis))
+    level = F.greatest(axis_level("lat_min", "lat_max", cell_deg, max_cells_per_axis), axis_level("lon_min", "lon_max", cell_deg, max_cells_per_axis))
     grid = zones.where(ordered).withColumn("_level", level)
-    envelope = {c: F.min(_on_grid(c)) if c.endswith("min") else F.max(_on_grid(c)) for c in ("lat_min", "lat_max", "lon_min", "lon_max")}
+    envelope = {c: F.min(on_grid(c)) if c.endswith("min") else F.max(on_grid(c)) for c in ("lat_min", "lat_max", "lon_min", "lon_max")}
     summary = grid.agg(F.collect_set("_level").alias("levels"), *(e.alias(c) for c, e in envelope.items())).first()
     levels = sorted(summary["levels"] or [])
     if not levels:
@@ -117,7 +117,7 @@ def zone_join(
     size_of = F.element_at(F.array(*[F.lit(s) for s in sizes]), F.col("_level") + 1)
 
     def span(low: str, high: str) -> Column:
-        return F.sequence(F.floor(_on_grid(low) / F.col("_size")), F.floor(_on_grid(high) / F.col("_size")))
+        return F.sequence(F.floor(on_grid(low) / F.col("_size")), F.floor(on_grid(high) / F.col("_size")))
 
     cells = (
         grid.withColumn("_size", size_of)
@@ -135,12 +135,12 @@ def zone_join(
     keys = [
         F.struct(
             F.lit(k).alias("_level"),
-            F.floor(_on_grid("latitude") / F.lit(sizes[k])).alias("_cy"),
-            F.floor(_on_grid("longitude") / F.lit(sizes[k])).alias("_cx"),
+            F.floor(on_grid("latitude") / F.lit(sizes[k])).alias("_cy"),
+            F.floor(on_grid("longitude") / F.lit(sizes[k])).alias("_cx"),
         )
         for k in levels
     ]
     b = b.withColumn("_cell", keys[0] if len(keys) == 1 else F.explode(F.array(*keys)))
     b = b.select("*", "_cell._level", "_cell._cy", "_cell._cx").drop("_cell")
-    joined = b.join(cells, ["_level", "_cy", "_cx"], "inner").where(_inside("_z_"))
+    joined = b.join(cells, ["_level", "_cy", "_cx"], "inner").where(inside("_z_"))
     return joined.select(*buildings.columns, *zone_cols)
