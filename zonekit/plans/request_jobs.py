@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from zonekit.operators import answering as ans
 from zonekit.operators import requests as rq
+from zonekit.operators.cell_demand import cell_demand
+from zonekit.operators.zone_stats import building_grid_density
 from zonekit.plans import inputs
 from zonekit.plans.inputs import WORKLOAD_BINS, WORKLOAD_CONFIDENCE
 from zonekit.session import new_output_dir, shared_dir
@@ -74,3 +76,8 @@ def zone_responses_json(spark: SparkSession, data_dir: str) -> DataFrame:
     responses.write.mode("errorifexists").json(out)
     return spark.read.schema("zone_id string, consulta string, response string").json(out)
 
+
+def grid_cell_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests about each grid cell that holds buildings of sufficient confidence."""
+    cells = building_grid_density(inputs.clean(spark, data_dir), WORKLOAD_CONFIDENCE)
+    return cell_demand(cells, parse_requests(spark, data_dir))
