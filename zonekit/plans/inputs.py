@@ -36,6 +36,10 @@ def request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "request_log")
 
 
+def service_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "service_log")
+
+
 def runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "run_sessions")
 
