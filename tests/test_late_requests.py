@@ -77,3 +77,18 @@ def test_answers_are_reused_for_their_life(spark, as_table, tmp_path):
     assert totals == {1: 2, 2: 2, 3: 2, 8: 0, 9: 77}
     stored = st.read_stream_store(spark, store).where(F.col("box_a.lat_min") == 0).select("response").distinct().collect()
     assert [r.response for r in stored] == [rows[1].response]
+
+
+def test_expired_answers_are_not_read(spark, tmp_path, as_table):
+    buildings = as_table([(0.5, 0.5, 10.0, 0.9)], "latitude double, longitude double, area_in_meters double, confidence double")
+    source, store, out, checkpoint = (str(tmp_path / n) for n in ("source", "store", "out", "checkpoint"))
+    times = [DAY, DAY + dt.timedelta(minutes=59), DAY + dt.timedelta(minutes=60), DAY + dt.timedelta(hours=30)]
+    for number, now in enumerate(times):
+        deliver(spark, source, f"chunk-{number}", [request(number)])
+        st.answer_request_stream(spark, f"{source}/chunk-*", buildings, store, out, checkpoint, clock=lambda now=now: now).awaitTermination()
+    found = {r.request_id: r.status for r in st.read_stream_responses(spark, out).collect()}
+    assert found == {0: "MISS", 1: "HIT", 2: "MISS", 3: "MISS"}
+    assert st.read_stream_store(spark, store).count() == 3
+    last = int(times[-1].timestamp()) * st.MICROS
+    files = st.live_answers(spark, store, last, 99).inputFiles()
+    assert files and all(f"{st.EXPIRY_COL}={last // st.MICROS // 3600 + 1}/" in file for file in files)

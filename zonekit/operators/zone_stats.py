@@ -44,7 +44,8 @@ def zone_geometry(zones: DataFrame) -> DataFrame:
     return zones.select("zone_id", "zone_rank", box_area_km2(*b).alias("area_km2"), box_key(*b).alias("zone_key"))
 
 
-def _member_stats(buildings: DataFrame, zones: DataFrame, confidence_min: float) -> DataFrame:
+def member_stats(buildings: DataFrame, zones: DataFrame, confidence_min: float) -> DataFrame:
+    """Sums over each zone's members, from which ``summarize_zones`` makes the report; they can be added up."""
     members = zone_members(buildings, zones, confidence_min)
     return members.groupBy("zone_id").agg(
         F.count(F.lit(1)).alias("_n"),
@@ -61,7 +62,11 @@ def zone_summary(buildings: DataFrame, zones: DataFrame, confidence_min: float =
     zone and NULL when members exist but none has an area.  ``density_per_km2``
     is ``n`` over the box's area, 0 unless that area is positive.
     """
-    stats = _member_stats(buildings, zones, confidence_min)
+    return summarize_zones(zones, member_stats(buildings, zones, confidence_min))
+
+
+def summarize_zones(zones: DataFrame, stats: DataFrame) -> DataFrame:
+    """The columns of ``zone_summary`` from the sums of ``member_stats``."""
     b = [F.col(c) for c in _BOUNDS]
     z = zones.select("zone_id", "zone_rank", *_BOUNDS).withColumn("area_km2", box_area_km2(*b))
     n = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")

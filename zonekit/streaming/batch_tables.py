@@ -12,10 +12,11 @@ values are sums over all batches.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from zonekit.sources.stored_tables import list_children, path_exists
 
@@ -83,3 +84,10 @@ def read_latest(spark: SparkSession, table_dir: str, ddl: str, keys: Sequence[st
     values = [c for c in rows.columns if c not in (*keys, BATCH_COL)]
     newest = F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v")
     return rows.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def start_batches(rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    """Hand every micro-batch of a stream with its number to ``handle``."""
+    writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir).foreachBatch(handle)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()

@@ -15,6 +15,7 @@ state stays small, and update windows in place.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 from zonekit.functions.numbers import trim_space
 from zonekit.operators import result_store as rs
 from zonekit.operators.requests import type_requests
-from zonekit.sources.stored_tables import STORE_COLUMNS, STORE_DDL
-from zonekit.streaming.batch_tables import BATCH_COL, batch_folder, first_arrivals, read_batches, read_latest, read_sums, write_batch
+from zonekit.sources.stored_tables import STORE_COLUMNS, STORE_DDL, list_children
+from zonekit.streaming.batch_tables import BATCH_COL, batch_folder, first_arrivals, read_batches, read_latest, read_sums, start_batches, write_batch
 
 RAW_REQUEST_DDL = "request_id bigint, ts timestamp, query_type string, params map<string,string>"
 LOG_DDL = (
@@ -35,6 +36,10 @@ LOG_DDL = (
 # Raw requests arrive up to two hours after their ts: three hours of watermark keeps all of them.
 RAW_LATENESS = "3 hours"
 
+#: Hour since 1970 in which stored answers expire.
+EXPIRY_COL = "expiry_hour"
+MICROS = 1_000_000
+
 RATE_DDL = "window_start timestamp, query_type string, requests bigint"
 MIX_DDL = "window_start timestamp, query_type string, requests bigint"
 LOG_SUMS_DDL = "window_start timestamp, requests bigint, responses bigint, hits bigint, misses bigint, latency_ms double"
@@ -66,12 +71,6 @@ def request_rate_stream(
     return _start(out, table_dir, checkpoint_dir, "update", available_now)
 
 
-def _start_batches(rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint_dir: str, available_now: bool) -> StreamingQuery:
-    writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir).foreachBatch(handle)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
 def hourly_request_mix(
     spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str, files_per_trigger: int = 1, available_now: bool = True
 ) -> StreamingQuery:
@@ -87,7 +86,7 @@ def hourly_request_mix(
         added = typed.groupBy(F.window("ts", "1 hour").start.alias("window_start"), kind).agg(F.count(F.lit(1)).alias("requests"))
         write_batch(added, table_dir, batch_id)
 
-    return _start_batches(_source(spark, source, RAW_REQUEST_DDL, files_per_trigger), add, checkpoint_dir, available_now)
+    return start_batches(_source(spark, source, RAW_REQUEST_DDL, files_per_trigger), add, checkpoint_dir, available_now)
 
 
 def hourly_log_metrics(
@@ -111,7 +110,7 @@ def hourly_log_metrics(
         )
         write_batch(added, table_dir, batch_id)
 
-    return _start_batches(_source(spark, source, LOG_DDL, files_per_trigger), add, checkpoint_dir, available_now)
+    return start_batches(_source(spark, source, LOG_DDL, files_per_trigger), add, checkpoint_dir, available_now)
 
 
 def read_request_rates(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -128,12 +127,27 @@ def read_log_metrics(spark: SparkSession, table_dir: str) -> DataFrame:
     return sums.select("window_start", "requests", "responses", "hits", "misses", mean.alias("mean_latency_ms"))
 
 
+def _expiry_folder(store_dir: str, expires: int) -> str:
+    return f"{store_dir.rstrip('/')}/{EXPIRY_COL}={expires // (3600 * MICROS)}"
+
+
+def live_answers(spark: SparkSession, store_dir: str, now: int, before: int) -> DataFrame:
+    """Answers stored by batches below ``before``, from the hours (since 1970) that end after ``now`` (microseconds)."""
+    prefix = f"{EXPIRY_COL}="
+    hours = [name for name in list_children(spark, store_dir) if name.startswith(prefix) and int(name[len(prefix) :]) >= now // (3600 * MICROS)]
+    if not hours:
+        return spark.createDataFrame([], STORE_DDL)
+    reader = spark.read.schema(f"{STORE_DDL}, {EXPIRY_COL} bigint, {BATCH_COL} bigint").option("basePath", store_dir)
+    return reader.parquet(*(f"{store_dir}/{hour}" for hour in hours)).where(F.col(BATCH_COL) < before).select(*STORE_COLUMNS)
+
+
 class RequestAnswerer:
     """Answers each micro-batch of new requests, reusing answers that are still fresh.
 
     Answers come from the given store ``base`` and from those that earlier batches
-    stored: batch ``N`` writes its new answers to ``batch_id=N`` and looks up only
-    batches below ``N``.  Freshness is judged at the time at which the batch is
+    stored: batch ``N`` writes its new answers to ``batch_id=N`` under the hour in which
+    they expire, and looks up only batches below ``N`` in hours that are not over, so
+    old answers are neither read nor listed.  Freshness is judged at the time at which the batch is
     answered, which is kept with its requests, so a replay of batch ``N`` sees
     exactly what its first attempt saw.  ``clock`` tells the time.
     """
@@ -166,14 +180,14 @@ class RequestAnswerer:
         first = requests.select(F.unix_micros("arrived_at")).first()
         if first is None:
             return
-        store = read_batches(spark, self.store_dir, STORE_DDL, before=batch_id).drop(BATCH_COL)
+        store = live_answers(spark, self.store_dir, first[0], batch_id)
         if self.base is not None:
             store = store.unionByName(self.base.select(*STORE_COLUMNS))
         responses, new_rows = rs.answer_with_store(
             self.buildings, type_requests(requests.drop("arrived_at")), store, F.timestamp_micros(F.lit(first[0])), self.namespace, self.ttl_seconds
         )
         write_batch(responses.select("request_id", "consulta", "response", "status", "error"), self.out_dir, batch_id)
-        write_batch(new_rows.select(*STORE_COLUMNS), self.store_dir, batch_id)
+        write_batch(new_rows.select(*STORE_COLUMNS), _expiry_folder(self.store_dir, first[0] + self.ttl_seconds * MICROS), batch_id)
 
 
 def answer_request_stream(
@@ -190,7 +204,7 @@ def answer_request_stream(
 ) -> StreamingQuery:
     """Answer arriving raw requests once each; responses and new store rows per micro-batch."""
     answer = RequestAnswerer(buildings, store_dir, out_dir, base, clock=clock)
-    return _start_batches(_source(spark, source, RAW_REQUEST_DDL, files_per_trigger), answer, checkpoint_dir, available_now)
+    return start_batches(_source(spark, source, RAW_REQUEST_DDL, files_per_trigger), answer, checkpoint_dir, available_now)
 
 
 def read_stream_responses(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -199,7 +213,7 @@ def read_stream_responses(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def read_stream_store(spark: SparkSession, store_dir: str, base: DataFrame | None = None) -> DataFrame:
     """The result store as the stream left it: its base rows plus every appended answer."""
-    appended = read_batches(spark, store_dir, STORE_DDL).drop(BATCH_COL)
+    appended = live_answers(spark, store_dir, 0, sys.maxsize)
     return appended if base is None else base.select(*STORE_COLUMNS).unionByName(appended)
 
 
