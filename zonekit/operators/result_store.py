@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zonekit.operators.answering import answer_questions
-from zonekit.operators.requests import QUESTION, distinct_requests, question_match
+from zonekit.operators.requests import QUERY_TYPES, QUESTION, distinct_requests, question_match
 from zonekit.session import materialize
 
 DEFAULT_NAMESPACE = "ns-main"
@@ -192,7 +192,10 @@ def _close(a, b, tol: float) -> bool:
     if isinstance(a, bool) or isinstance(b, bool):
         return a is b
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
-        a, b = float(a), float(b)
+        try:
+            a, b = float(a), float(b)
+        except OverflowError:  # an integer beyond all doubles
+            return a == b
         if math.isnan(a) or math.isnan(b):
             return math.isnan(a) and math.isnan(b)
         return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
@@ -209,7 +212,7 @@ def same_json(stored: str | None, current: str | None, tol: float = 1e-9) -> boo
         return None
     try:
         a = json.loads(stored)
-    except (ValueError, TypeError):
+    except (ValueError, TypeError, RecursionError):
         return None
     if not isinstance(a, dict):
         return None
@@ -225,24 +228,23 @@ def _box_complete(b: Column) -> Column:
     return b.isNotNull() & b["lat_min"].isNotNull() & b["lat_max"].isNotNull() & b["lon_min"].isNotNull() & b["lon_max"].isNotNull()
 
 
-def verify_store(buildings: DataFrame, store: DataFrame, default_bins: int = 5) -> DataFrame:
-    """Every store row with today's answer to its question and whether they match.
+def boxes_complete() -> Column:
+    """Whether a store row has a known query type and all bounds that it needs."""
+    qt = F.col("query_type")
+    return F.coalesce(qt.isin(*QUERY_TYPES) & _box_complete(F.col("box_a")) & ((qt != "q4") | _box_complete(F.col("box_b"))), F.lit(False))
 
-    The JSON comparison (numbers within 1e-9, key order ignored) is the one
-    step Spark's built-ins cannot express generically; it runs as a vectorised
-    pandas UDF over Arrow batches, on the store rows only.
+
+def stored_questions(store: DataFrame, default_bins: int = 5) -> DataFrame:
+    """Store rows with the question that they answer in columns ``_q_...``, all NULL for an unusable one.
+
+    A missing threshold means 0 and missing bins mean ``default_bins``.
     """
     qt = F.col("query_type")
     is_q4 = qt == "q4"
     is_q5 = qt == "q5"
     bins = F.coalesce(F.col("bins"), F.lit(default_bins))
-    complete = (
-        qt.isin("q1", "q2", "q3", "q4", "q5")
-        & _box_complete(F.col("box_a"))
-        & (~is_q4 | _box_complete(F.col("box_b")))
-        & (~is_q5 | (bins >= 1))
-    )
-    keyed = store.select(
+    complete = boxes_complete() & (~is_q5 | (bins >= 1))
+    return store.select(
         "*",
         F.when(complete, qt).alias("_q_query_type"),
         F.when(complete, F.col("box_a")).alias("_q_box_a"),
@@ -250,6 +252,16 @@ def verify_store(buildings: DataFrame, store: DataFrame, default_bins: int = 5)
         F.when(complete & ~is_q5, F.coalesce(F.col("confidence_min"), F.lit(0.0))).alias("_q_confidence_min"),
         F.when(complete & is_q5, bins).cast("int").alias("_q_bins"),
     )
+
+
+def verify_store(buildings: DataFrame, store: DataFrame, default_bins: int = 5) -> DataFrame:
+    """Every store row with today's answer to its question and whether they match.
+
+    The JSON comparison (numbers within 1e-9, key order ignored) is the one
+    step Spark's built-ins cannot express generically; it runs as a vectorised
+    pandas UDF over Arrow batches, on the store rows only.
+    """
+    keyed = stored_questions(store, default_bins)
     questions = materialize(
         keyed.where(F.col("_q_query_type").isNotNull()).select(*[F.col(f"_q_{c}").alias(c) for c in QUESTION]).distinct()
     )
