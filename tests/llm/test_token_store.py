@@ -57,3 +57,14 @@ def test_perfect_hash_numbers_every_key_once():
     assert 64 * len(built.words) < 5 * len(codes)
     with pytest.raises(ValueError):
         token_store.PerfectHash.build(np.concatenate([codes, codes[:1]]))
+
+
+def test_encoder_equals_the_library_on_odd_texts(tokenizer_file, monkeypatch):
+    texts = ["<|ENDOFTEXT|> A<|endoftext|>b. ...", "I'm don't O'Neil's ca.t ... x.,y \u00aa\u00b5m \u00df \u1e9e \u0130 \u03a3\u03b1\u03c2 a\u0301 \x85a\x1cb\xa0c", "a.'s re've!? 12.5, \u00d7a x\u00f7"]
+    monkeypatch.setattr(token_store, "REMEMBERED", 8)
+    monkeypatch.setattr(token_store, "GROUP_CHARS", 20)
+    with open(tokenizer_file, encoding="utf-8") as file:
+        encoder = token_store.ChunkEncoder(file.read(), END_ID)
+    library = Tokenizer.from_file(tokenizer_file)
+    wanted = [[*library.encode(text, add_special_tokens=False).ids, END_ID] for text in texts * 2]
+    assert [np.frombuffer(ids, encoder.kind).tolist() for ids in encoder.encode(texts * 2)] == wanted

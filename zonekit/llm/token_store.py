@@ -93,11 +93,10 @@ class ChunkEncoder:
         return regex.split(r"\s+", text) if SEPARATORS.search(text) else text.split()
 
     def _encode_group(self, texts: list[list[str]]) -> list[bytes]:
-        new = set().union(*texts).difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = set().union(*texts)
-        self._learn(new)
+        chunks = set().union(*texts)
+        if len(self.known) + len(chunks) > REMEMBERED:
+            self.known = {chunk: self.known[chunk] for chunk in chunks.intersection(self.known)}
+        self._learn(chunks.difference(self.known))
         known = self.known.__getitem__
         return [b"".join(map(known, chunks)) + self.end for chunks in texts]
 
