@@ -31,12 +31,12 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of tokens of every document, with digests of its token ids and of the decoded text."""
     docs = read_table(spark, data_dir, "documents")
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    encoded = docs.select("doc_id", word_bpe.bpe_encode(F.col("text"), path).alias("ids"))
+    encoded = docs.select("doc_id", word_bpe.bpe_round_trip(F.col("text"), path).alias("found")).select("doc_id", "found.*")
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _digest(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
-        _digest(word_bpe.bpe_decode(F.col("ids"), path)).alias("decoded_sha256"),
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        _digest(F.array_join(F.col("token_ids").cast("array<string>"), " ")).alias("ids_sha256"),
+        _digest(F.col("decoded")).alias("decoded_sha256"),
     )
 
 

@@ -34,9 +34,11 @@ LIBRARY_LOWER = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()
 #: Python's str.split() also cuts at these, which are no white space in Unicode.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 #: Encoded words that one Python worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
+#: Pairs of tokens that it remembers.
+PAIRS = 200_000
 #: Characters of text whose new words are walked together.
-GROUP_CHARS = 2_000_000
+GROUP_CHARS = 1_000_000
 
 
 #: From here on, Unicode versions disagree about letters.
@@ -204,12 +206,12 @@ class WordBpe:
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32))
 
     def _encode_group(self, texts: list[list[str]]) -> list[bytes]:
-        new = set().union(*texts).difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
+        chunks = set().union(*texts)
+        if len(self.known) + len(chunks) > REMEMBERED:
+            self.known = {chunk: self.known[chunk] for chunk in chunks.intersection(self.known)}
+        if len(self.apart) > PAIRS:
             self.apart.clear()
-            new = set().union(*texts)
-        self.learn(new)
+        self.learn(chunks.difference(self.known))
         return [b"".join(map(self.known.__getitem__, chunks)) for chunks in texts]
 
 
@@ -255,6 +257,17 @@ def bpe_decode(ids: Column, tokenizer_file: str) -> Column:
     return arrow_column(lambda ids: _join_tokens(_token_names(definition), ids), pa.string())(ids)
 
 
+def bpe_round_trip(text: Column, tokenizer_file: str) -> Column:
+    """``token_ids`` as by ``bpe_encode`` and the text ``decoded`` from them, both from one Python worker."""
+    definition = _definition(tokenizer_file)
+
+    def encode(texts: pa.Array) -> pa.Array:
+        ids = _load(definition).encode(texts.to_pylist())
+        return pa.StructArray.from_arrays([ids, _join_tokens(_token_names(definition), ids)], ["token_ids", "decoded"])
+
+    return arrow_column(encode, pa.struct([("token_ids", pa.list_(pa.int32())), ("decoded", pa.string())]))(text)
+
+
 def _plain_text(decoded: str) -> str:
     """Decoded token names as text again: bytes instead of their characters, and a space after each word."""
     joined = decoded.replace(" ", "").replace(WORD_END, " ")
