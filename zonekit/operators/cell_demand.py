@@ -49,7 +49,9 @@ def cell_demand(cells: DataFrame, parsed: DataFrame, cells_per_degree: int = 100
         ordered = (F.col(box)["lat_min"] <= F.col(box)["lat_max"]) & (F.col(box)["lon_min"] <= F.col(box)["lon_max"])
         return F.when(ordered, F.struct(*(side.alias(name) for side, name in zip((*lat, *lon), _SIDES, strict=True))))
 
-    asked = parsed.where(F.col("error").isNull()).select(rectangle("box_a").alias("one"), rectangle("box_b").alias("two"))
+    # Stored, so that typing requests is not repeated in each of the many terms below.
+    asked = materialize(parsed.where(F.col("error").isNull()).select("box_a", "box_b"))
+    asked = materialize(asked.select(rectangle("box_a").alias("one"), rectangle("box_b").alias("two")))
     shared = [join(F.col("one")[side], F.col("two")[side]).alias(side) for side, join in zip(_SIDES, (F.greatest, F.least) * 2, strict=True)]
     both = F.when(F.col("one").isNotNull() & F.col("two").isNotNull(), F.struct(*shared))
     asked = asked.withColumn("both", both)
