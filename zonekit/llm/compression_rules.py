@@ -21,17 +21,15 @@ from zonekit.llm.columns import arrow_column
 MIN_WORDS = 50
 #: Highest share, in percent, of words inside repeated three-word windows.
 MAX_REPEAT_PERCENT = 50
-#: Most symbol characters per hundred words.
-MAX_SYMBOLS_PER_100_WORDS = 20
 SYMBOLS = b"#*$%&|<>"
 LEVEL = 3
 CHUNK_BYTES = 4096
 #: Most chunks, in percent, that may lie outside the chunk band.
 MAX_ODD_CHUNK_PERCENT = 50
 #: (bytes from which it holds, lowest ratio, highest ratio) of original to compressed size.
-#: The bands are wide: only clearly random or repetitive texts lie outside.
-BANDS = ((0, 1.05, 2.4), (1_000, 1.3, 2.8), (4_000, 1.5, 3.2), (16_000, 1.6, 3.6), (64_000, 1.6, 4.0))
-CHUNK_BAND = (1.3, 3.0)
+#: The bands are wide: prose and source code lie inside, clearly random or repetitive texts outside.
+BANDS = ((0, 1.05, 2.8), (1_000, 1.3, 4.0), (4_000, 1.5, 5.2), (16_000, 1.6, 5.6), (64_000, 1.6, 6.0))
+CHUNK_BAND = (1.3, 5.2)
 #: First character of the scripts with thousands of signs; those before it are alphabets and syllabaries.
 LARGE_SCRIPTS = 0x2E80
 
@@ -103,18 +101,14 @@ def text_verdict(text: str | None, compress) -> tuple:
     chunks = [plain[i : i + CHUNK_BYTES] for i in range(0, len(plain), CHUNK_BYTES)]
     full = [c for c in chunks if len(c) == CHUNK_BYTES]
     odd = sum(not CHUNK_BAND[0] <= CHUNK_BYTES / len(compress(c)) <= CHUNK_BAND[1] for c in full)
-    kept = (
-        not base_failed
-        and low <= ratio <= high
-        and 100 * odd <= MAX_ODD_CHUNK_PERCENT * len(full)
-        and 100 * n_symbols <= MAX_SYMBOLS_PER_100_WORDS * n_words
-    )
+    kept = not base_failed and low <= ratio <= high and 100 * odd <= MAX_ODD_CHUNK_PERCENT * len(full)
     return n_words, word_chars, n_symbols, repeated_lines(raw), n_repeat, ratio, odd, len(full), base_failed, kept
 
 
 def _verdicts(texts: pa.Array) -> pa.Array:
     compress = zstandard.ZstdCompressor(level=LEVEL).compress
-    columns = zip(*(text_verdict(t.as_py(), compress) for t in texts), strict=True)
+    verdicts = [text_verdict(t.as_py(), compress) for t in texts]
+    columns = zip(*verdicts, strict=True) if verdicts else [()] * len(_FIELDS)
     arrays = [pa.array(values, kind) for values, (_, kind) in zip(columns, _FIELDS, strict=True)]
     return pa.StructArray.from_arrays(arrays, [name for name, _ in _FIELDS])
 
