@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from zonekit.plans import inputs
-from zonekit.session import new_output_dir
+from zonekit.session import materialize, new_output_dir
 from zonekit.sources import csv_exports as cx
+from zonekit.sources.csv_files import read_records
 
 
 def ingest_building_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,8 +20,20 @@ def ingest_building_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     header lacks a required column) and ``file_report`` (lines read and rows
     kept per file).  ``parsed`` holds all lines as parsed, so that each is parsed once.
     """
-    lines = inputs.csv_lines(spark, data_dir)
-    parsed, headers = cx.parse_exports(lines)
+    return _ingest(inputs.csv_lines(spark, data_dir))
+
+
+def load_csv_folder(spark: SparkSession, folder: str, texts: Sequence[str] = ()) -> DataFrame:
+    """The same for a folder of CSV files of any size, with records in place of lines.
+
+    Quoted texts may hold line breaks.  ``texts`` names further columns to keep.
+    """
+    return _ingest(materialize(read_records(spark, folder)), texts)
+
+
+def _ingest(lines: DataFrame, texts: Sequence[str] = ()) -> DataFrame:
+    spark = lines.sparkSession
+    parsed, headers = cx.parse_exports(lines, texts)
     out = new_output_dir(spark, "ingest_building_exports")
     parsed.write.mode("errorifexists").parquet(f"{out}/parsed")
     parsed = spark.read.parquet(f"{out}/parsed")

@@ -10,6 +10,8 @@ then each wanted column is taken from its position in its file's header.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,12 +38,12 @@ def header_width(lines: DataFrame) -> int:
     return int(w or 1)
 
 
-def file_headers(lines: DataFrame, width: int) -> DataFrame:
+def file_headers(lines: DataFrame, width: int, texts: Sequence[str] = ()) -> DataFrame:
     """Per file: the 1-based position of each known column (0 when absent) and usability."""
     names = F.transform(_cells(F.col("line"), width), lambda c: trim_space(c))
     heads = lines.where(F.col("line_no") == 1).select("file_name", names.alias("_names"))
     heads = heads.dropDuplicates(["file_name"])
-    pos = [F.array_position("_names", c).cast("int").alias(f"_pos_{c}") for c in (*NUMERIC, *TEXT_COLUMNS)]
+    pos = [F.array_position("_names", c).cast("int").alias(f"_pos_{c}") for c in (*NUMERIC, *TEXT_COLUMNS, *texts)]
     usable = F.lit(True)
     for c in REQUIRED:
         usable = usable & (F.array_position("_names", c) > 0)
@@ -70,16 +72,17 @@ def _plus_code(text: Column) -> Column:
     return F.when((t != "") & ~F.lower(t).isin(*MISSING_TEXT), t)
 
 
-def parse_exports(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_exports(lines: DataFrame, texts: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Parse export lines into (parsed lines, per-file headers).
 
     There is one parsed line per data line of a usable file, repeated lines
     included.  Numeric cells are finite decimals after trimming, else NULL.
+    The columns ``texts`` are kept as they are written.
     ``reason`` tells why a line is to be dropped and is NULL for good ones.  Write
     the parsed lines before taking both ``typed_rows`` and ``quarantined_lines``.
     """
     width = header_width(lines)
-    headers = file_headers(lines, width)
+    headers = file_headers(lines, width, texts)
     data = lines.where(F.col("line_no") > 1)
     joined = _attach(data.select("file_name", "line_no", "line"), headers.where("usable"))
     cells = _cells(F.col("line"), width)
@@ -89,6 +92,7 @@ def parse_exports(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         "line",
         *[compact_double(_cell(F.col("_cells"), f"_pos_{c}")).alias(c) for c in NUMERIC],
         _plus_code(_cell(F.col("_cells"), "_pos_full_plus_code")).alias("full_plus_code"),
+        *[_cell(F.col("_cells"), f"_pos_{c}").alias(c) for c in texts],
     )
     reason = F.concat_ws("; ", *[F.when(F.col(c).isNull(), F.lit(f"missing {c}")) for c in REQUIRED])
     return staged.withColumn("reason", F.when(reason != "", reason)), headers
