@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import time
+import tracemalloc
 
 from zonekit.llm.page_text import main_text, own_text, page_lines, shared_lines
 
@@ -71,6 +73,18 @@ def test_articles_in_a_wrapper_are_text():
     assert own_text("<template><article>No</article></template><div id=comments><article class=comment>No</article></div>", []) == ""
 
 
+def test_missing_end_tags():
+    assert own_text("<article><p class='notice'>No<p>Yes<ul><li class=ad>No<li>Two<ul><li>Three</ul></ul></article>", []) == "Yes\nTwo\nThree"
+    assert own_text("<head><title>No</title><body><main><table><tr><td class=share>No<td>Yes<tr><td>Too</table></main>", []) == "Yes\nToo"
+    assert own_text("<article><dl><dt>Word<dd class=promo>No<dd>Meaning</dl><p class=ad>No<table><td><p>No</table></p>Yes</article>", []) == "Word\nMeaning\nNo\nYes"
+
+
+def test_ids_of_headings_are_no_furniture_and_hidden_elements_no_text():
+    html = """<article><h2 id="comments">On comments</h2><section id="social">Social life</section><section id="comments">No</section>
+    <p style="color:red; display: none">No</p><div hidden><p>No</p></div><p title="a hidden gem">Yes</p></article>"""
+    assert own_text(html, []) == "On comments\nSocial life\nYes"
+
+
 def test_no_pages(as_table):
     assert texts(as_table, []) == {}
 
@@ -80,7 +94,23 @@ def test_broken_markup_never_fails():
     parts = ["<", ">", "<p", "</", "'", '"', "article", "<article>", "</article>", " class=ad", "<!--", "-->", "<script>", "text", "&amp", "&#x;", "<br/>", "\n"]
     for _ in range(500):
         page_lines("".join(rng.choices(parts, k=30)))
-    page_lines("<" * 20_000 + "<a '" * 200)
+
+
+def test_broken_markup_takes_no_longer_than_other_markup():
+    start = time.process_time()
+    for part in ("<a '", "<", "</b>", "<div><i></p>", "<p><button><i><hr>", "<!-", "<p title=\"", "<script"):
+        page_lines(part * 30_000)
+    page_lines("<i>" * 30_000 + "</b>" * 30_000)
+    assert time.process_time() - start < 30
+    assert page_lines("<p title='>Some text</p><p>More</p>")[0] == ["Some text", "More"]
+
+
+def test_long_pages_that_share_all_lines():
+    lines = list(range(20_000))
+    tracemalloc.start()
+    assert shared_lines(lines, lines) == set(lines)
+    assert tracemalloc.get_traced_memory()[1] < 30e6
+    tracemalloc.stop()
 
 
 def test_longest_common_subsequence():

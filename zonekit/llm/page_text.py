@@ -11,8 +11,10 @@ forms or adverts are not text even if no other page has them.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from html import unescape
+from math import isqrt
 
 import pyarrow as pa
 import xxhash
@@ -46,28 +48,76 @@ INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter output q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
+#: Elements that end an open paragraph when they start.
+BLOCKS = frozenset(
+    "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header "
+    "hgroup hr li main menu nav ol p pre search section summary table ul dd dt".split()
+)
+#: Elements whose end tag may be missing, and those that end them when they start.
+ENDED_BY = {
+    "p": BLOCKS,
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th", "tr", "tbody", "tfoot"},
+    "th": {"td", "th", "tr", "tbody", "tfoot"},
+    "tr": {"tr", "tbody", "tfoot"},
+    "thead": {"tbody", "tfoot"},
+    "tbody": {"tbody", "tfoot"},
+}
+#: Elements that keep what starts in them from ending such an element around them.
+SHIELDS = {tag: frozenset(("p", "li", "dt", "dd")) for tag in ("td", "th", "caption", "button", "object")}
+SHIELDS |= {"ul": {"li"}, "ol": {"li"}, "menu": {"li"}, "dl": {"dt", "dd"}, "table": frozenset(ENDED_BY), "template": frozenset(ENDED_BY)}
+#: Elements that belong to the head of a page; any other one ends it.
+IN_HEAD = frozenset("head title base link meta script style noscript template".split())
 #: Comments, scripts and styles with their content, tags, and a tag that the end of the page cuts off.
-MARKUP = re.compile(
+_MARKUP = (
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/<>]*)(?P<attributes>(?:\"[^\"]*+\"|'[^']*+'|[^'\">])*+)>"
-    r"|</?[a-z][^<>]*(?:>|\Z)"
-    r"|<[!?/][^<>]*(?:>|\Z)",
-    re.IGNORECASE | re.DOTALL,
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/<>]*)(?P<attributes>%s)>"
+    r"|(?P<cut></?[a-z]%s)"
+    r"|<[!?/][^<>]*+(?:>|\Z)"
 )
+MARKUP = re.compile(_MARKUP % (r"(?:\"[^\"]*+\"|'[^']*+'|[^'\">])*+", ""), re.IGNORECASE | re.DOTALL)
+UNQUOTED_MARKUP = re.compile(_MARKUP % (r"[^<>]*+", r"[^<>]*+\Z"), re.IGNORECASE | re.DOTALL)
 DIGITS = re.compile(r"\d+")
-NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus)(?:$|[\s_-])", re.IGNORECASE)
+
+
+def markup(html: str) -> Iterator[re.Match]:
+    """Comments, tags and other markup of a page in order.
+
+    Quoted attributes may hold ``>``.  Once a quote is never closed, quotes mean
+    nothing in the rest of the page, so no part is read more than twice.
+    """
+    pattern, position = MARKUP, 0
+    while found := pattern.search(html, position):
+        if found["cut"] and pattern is MARKUP:
+            pattern, position = UNQUOTED_MARKUP, found.start()
+            continue
+        yield found
+        position = found.end()
+
 
+def _named_role(tag: str, attributes: str) -> int:
+    """What the attributes of an element say about its lines.
 
-def _named_role(attributes: str) -> int:
-    """What the names of an element say about its lines."""
+    Headings and sections have ids as targets of links, so theirs name a topic;
+    only a section of comments is known by its id.
+    """
     found = UNNAMED
-    for name, *values in NAMES.findall(attributes or ""):
-        value = "".join(values)
-        if name.lower() == "role":
+    for name, *values in ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), "".join(values)
+        if name == "hidden" or name == "style" and NOT_DISPLAYED.search(value):
+            return UNSEEN
+        if name == "role":
             found = max(found, FURNITURE if value.lower() in ASIDE_ROLES else UNNAMED)
-        elif ASIDE_NAMES.search(value):
-            found = max(found, WRAPPER)
+        elif name == "class" or name == "id" and tag not in HEADINGS:
+            names = COMMENTS if name == "id" and tag == "section" else ASIDE_NAMES
+            found = max(found, WRAPPER if names.search(value) else UNNAMED)
     return found
 
 
@@ -78,19 +128,20 @@ def _role(tag: str, attributes: str, around: int) -> int:
     in them is text.  In menus, asides and footers, and where it is itself named like
     a comment or advert, it is a teaser or a comment; only ``main`` is text there too.
     """
-    if around == UNSEEN or tag in HIDDEN:
+    named = _named_role(tag, attributes) if attributes else UNNAMED
+    if UNSEEN in (around, named) or tag in HIDDEN:
         return UNSEEN
     if around == INSET or around == ARTICLE and tag in CONTENT:
         return around
     if tag in CONTENT:
-        teaser = tag != "main" and (around == FURNITURE or around == WRAPPER and _named_role(attributes))
+        teaser = tag != "main" and (around == FURNITURE or around == WRAPPER and named)
         return around if teaser else ARTICLE
     if tag in ASIDE:
         own = FURNITURE
     elif tag == FORM or tag in SITE_ONLY and around != ARTICLE:
         own = WRAPPER
     else:
-        own = UNNAMED if tag in ("html", "body") else _named_role(attributes)
+        own = UNNAMED if tag in ("html", "body") else named
     if own == UNNAMED:
         return around
     return INSET if around == ARTICLE else max(around, own)
@@ -106,7 +157,9 @@ def page_lines(html: str | None) -> tuple[list[str], list[int]]:
     lines: list[str] = []
     roles: list[int] = []
     words: list[str] = []
-    open_elements: list[tuple[str, int]] = [("", UNNAMED)]
+    # Each open element has its role and the depths of the elements that a start tag in it may end.
+    open_elements: list[tuple[str, int, dict[str, int]]] = [("", UNNAMED, {})]
+    still_open: Counter[str] = Counter()
     role, position = UNNAMED, 0
 
     def end_line() -> None:
@@ -116,27 +169,46 @@ def page_lines(html: str | None) -> tuple[list[str], list[int]]:
             lines.append(line)
             roles.append(role)
 
-    for markup in MARKUP.finditer(html):
-        if markup.start() > position and role != UNSEEN:
-            words.append(unescape(html[position : markup.start()]))
-        position = markup.end()
-        if not markup["tag"]:
+    def close(depth: int) -> None:
+        nonlocal role
+        while len(open_elements) > depth:
+            still_open[open_elements.pop()[0]] -= 1
+        role = open_elements[-1][1]
+
+    for found in markup(html):
+        if found.start() > position and role != UNSEEN:
+            words.append(unescape(html[position : found.start()]))
+        position = found.end()
+        if not found["tag"]:
             continue
-        tag = markup["tag"].lower()
+        tag = found["tag"].lower()
         if tag not in INLINE:
             end_line()
-        if tag in VOID:
-            if tag == "br":
-                words.append(" ")
-        elif markup["end"]:
-            for depth in range(len(open_elements) - 1, 0, -1):
-                if open_elements[depth][0] == tag:
-                    del open_elements[depth:]
-                    role = open_elements[-1][1]
-                    break
-        else:
-            role = _role(tag, markup["attributes"], role)
-            open_elements.append((tag, role))
+        if found["end"]:
+            if tag in ENDED_BY:
+                close(open_elements[-1][2].get(tag, len(open_elements)))
+            elif still_open[tag]:
+                while open_elements[-1][0] != tag:
+                    close(len(open_elements) - 1)
+                close(len(open_elements) - 1)
+            continue
+        endable = open_elements[-1][2]
+        ended = [depth for name, depth in endable.items() if tag in (ENDED_BY.get(name) or ())]
+        if "head" in endable and tag not in IN_HEAD:
+            ended.append(endable["head"])
+        if ended:
+            close(min(ended))
+            endable = open_elements[-1][2]
+        if tag == "br":
+            words.append(" ")
+        if tag not in VOID:
+            role = _role(tag, found["attributes"], role)
+            if tag in SHIELDS:
+                endable = {name: depth for name, depth in endable.items() if name not in SHIELDS[tag]}
+            if tag in ENDED_BY or tag == "head":
+                endable = endable | {tag: len(open_elements)}
+            open_elements.append((tag, role, endable))
+            still_open[tag] += 1
     if role != UNSEEN:
         words.append(unescape(html[position:]))
     end_line()
@@ -146,8 +218,9 @@ def page_lines(html: str | None) -> tuple[list[str], list[int]]:
 def shared_lines(lines: Sequence, other: Sequence) -> set[int]:
     """Positions in ``lines`` of a longest common subsequence with ``other``.
 
-    Each row of the usual table is one large number with a bit for each line, so
-    long pages need little time and memory.  Lines that only one page has cannot
+    Each row of the usual table is one large number with a bit for each line, and
+    only some rows are kept: those between them are computed again on the way back.
+    So long pages need little time and memory.  Lines that only one page has cannot
     be shared and are left out first.
     """
     common = set(lines).intersection(other)
@@ -155,18 +228,33 @@ def shared_lines(lines: Sequence, other: Sequence) -> set[int]:
     other = [line for line in other if line in common]
     places: dict = {}
     for bit, i in enumerate(held):
-        places[lines[i]] = places.get(lines[i], 0) | 1 << bit
+        places.setdefault(lines[i], []).append(bit)
+    masks = {line: sum(1 << bit for bit in bits) for line, bits in places.items() if len(bits) > 1}
     full = (1 << len(held)) - 1
-    row, rows = full, []
-    for line in other:
-        match = row & places[line]
-        row = (row + match | row - match) & full
-        rows.append(row)
-    found, i, j = set(), len(held) - 1, len(other) - 1
-    while i >= 0 and j >= 0:
-        if rows[j] >> i & 1:
+    stride = isqrt(len(other)) + 1
+
+    def rows_from(row: int, start: int) -> list[int]:
+        """The row before line ``start`` of the other page and those after each line of its block."""
+        rows = [row]
+        for line in other[start : start + stride]:
+            match = row & (masks.get(line) or 1 << places[line][0])
+            row = (row + match | row - match) & full
+            rows.append(row)
+        return rows
+
+    kept = [full]
+    for start in range(0, len(other), stride):
+        kept.append(rows_from(kept[-1], start)[-1])
+    found, i, j = set(), len(held) - 1, len(other)
+    block, rows = -1, []
+    while i >= 0 and j > 0:
+        if block != (j - 1) // stride:
+            block = (j - 1) // stride
+            rows = rows_from(kept[block], block * stride)
+        place = j - block * stride
+        if rows[place] >> i & 1:
             i -= 1
-        elif j and not rows[j - 1] >> i & 1:
+        elif not rows[place - 1] >> i & 1:
             j -= 1
         else:
             found.add(held[i])
@@ -193,12 +281,12 @@ def own_text(html: str | None, other: list[int]) -> str:
     return "\n".join(line for i, line in enumerate(lines) if roles[i] == ARTICLE or roles[i] == UNNAMED and i not in shared)
 
 
-def _codes(pages: pa.Array) -> pa.Array:
-    return pa.array([line_codes(page_lines(page.as_py())[0]) for page in pages], pa.list_(pa.int64()))
+_SEEN = pa.struct([("look", pa.int64()), ("codes", pa.list_(pa.int64()))])
 
 
-def _looks(pages: pa.Array) -> pa.Array:
-    return pa.array([page_look(page_lines(page.as_py())[0]) for page in pages], pa.int64())
+def _seen(pages: pa.Array) -> pa.Array:
+    found = [page_lines(page.as_py())[0] for page in pages]
+    return pa.array([{"look": page_look(lines), "codes": line_codes(lines)} for lines in found], _SEEN)
 
 
 def _texts(pages: pa.Array, others: pa.Array) -> pa.Array:
@@ -214,10 +302,9 @@ def nearest_pages(pages: DataFrame) -> DataFrame:
     copy.  Pages without lines are no neighbours.  The only page of a host has no row.
     """
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z]+://)?([^/?#]*)([^?#]*)", i) for i in (1, 2))
-    look = arrow_column(_looks, pa.int64())("html").alias("look")
-    codes = arrow_column(_codes, pa.list_(pa.int64()))("html").alias("codes")
-    seen = pages.select(host.alias("host"), path.alias("path"), look, codes).where(F.size("codes") > 0)
-    different = seen.groupBy("host", "look").agg(F.min(F.struct("path", "codes")).alias("first")).select("host", "look", "first.*")
+    seen = pages.select("page_id", "version", host.alias("host"), path.alias("path"), arrow_column(_seen, _SEEN)("html").alias("seen"))
+    seen = keep_table(seen.select("page_id", "version", "host", "path", "seen.look", "seen.codes"), "page-lines")
+    different = seen.where(F.size("codes") > 0).groupBy("host", "look").agg(F.min(F.struct("path", "codes")).alias("first")).select("host", "look", "first.*")
     different = keep_table(different, "different-pages")
     pairs = with_next(different.select("host", "path", "look")).where("this.host = next.host")
     both = [
@@ -227,7 +314,7 @@ def nearest_pages(pages: DataFrame) -> DataFrame:
     nearest = both[0].unionByName(both[1]).groupBy("host", "look").agg(F.min("near")["look"].alias("near_look"))
     others = different.select("host", F.col("look").alias("near_look"), F.col("codes").alias("other"))
     nearest = nearest.join(others, ["host", "near_look"]).select("host", "look", "other")
-    return pages.select("page_id", "version", host.alias("host"), look).distinct().join(nearest, ["host", "look"]).select("page_id", "version", "other")
+    return seen.select("page_id", "version", "host", "look").distinct().join(nearest, ["host", "look"]).select("page_id", "version", "other")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
