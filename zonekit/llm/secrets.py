@@ -61,16 +61,24 @@ def novelty(text: str, start: int, end: int, compress) -> float:
 
 
 def novel_spans(text: str, known: list[tuple[int, int, str]], compress) -> list[tuple[int, int, str]]:
-    """Random strings beside a sensitive word that no known span touches."""
+    """Random strings beside a sensitive word that no known span touches.
+
+    A string with only white space between it and a reported one shares its
+    context, so all full lines of a key block are reported.
+    """
     if not SENSITIVE.search(text):
         return []
-    found = []
+    found, passed, reach = [], 0, 0
     for match in CANDIDATE.finditer(text):
         start, end = match.span()
-        if ASSIGNED_NAME.match(text, start) or any(s < end and start < e for s, e, _ in known):
+        while passed < len(known) and known[passed][0] < end:
+            reach = max(reach, known[passed][1])
+            passed += 1
+        if reach > start or ASSIGNED_NAME.match(text, start):
             continue
-        before, after = text[max(0, start - NEARBY) : start], text[end : end + NEARBY]
-        if (SENSITIVE.search(before) or SENSITIVE.search(after)) and novelty(text, start, end, compress) >= MIN_NOVELTY:
+        around = text[max(0, start - NEARBY) : start], text[end : end + NEARBY]
+        carried = found and start - found[-1][1] <= NEARBY and text[found[-1][1] : start].isspace()
+        if (carried or any(map(SENSITIVE.search, around))) and novelty(text, start, end, compress) >= MIN_NOVELTY:
             found.append((start, end, "novel"))
     return found
 
