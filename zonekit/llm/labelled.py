@@ -19,17 +19,18 @@ def held_out(doc_id: Column | str) -> Column:
 def training_rows(docs: DataFrame, labels: DataFrame, label: str, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
     """``doc_id``, ``text``, ``label`` (0.0 or 1.0) and ``calibrate`` of about ``max_rows`` labelled documents.
 
-    Documents are chosen by a hash of their id, before they are joined with their
-    labels.  Rows without an id or label, and ids with labels that disagree, are
+    Labels are chosen by a hash of their document's id.  That bounds their number, so
+    they are broadcast and no text moves before it is chosen.  Rows without an id or label, and ids with labels that disagree, are
     left out.
     """
     usable = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out("doc_id"))
     usable = usable.groupBy("doc_id").agg(F.min(label).alias("low"), F.max(label).alias("high")).where("low = high")
     share = min(1.0, max_rows / max(1, usable.count()))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    chosen = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where(~held_out("doc_id") & (draw < int(share * 1_000_000)))
+    chosen = usable.where(draw < int(share * 1_000_000))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     calibrate = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(CALIBRATION_PART)) == 0
-    return chosen.join(usable, "doc_id").select("doc_id", "text", F.col("low").cast("double").alias("label"), calibrate.alias("calibrate"))
+    return texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", F.col("low").cast("double").alias("label"), calibrate.alias("calibrate"))
 
 
 def share_of_ones(rows: DataFrame) -> float | None:
