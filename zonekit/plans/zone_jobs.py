@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonekit.operators import built_up_areas
 from zonekit.operators import zone_stats as zs
 from zonekit.operators.spatial import filter_bbox
 from zonekit.plans import inputs
@@ -89,6 +90,11 @@ def building_grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return zs.building_grid_density(inputs.clean(spark, data_dir), WORKLOAD_CONFIDENCE)
 
 
+def propose_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contiguous built-up areas at the workload threshold, ranked by size, as zones to ask about."""
+    return built_up_areas.propose_zones(inputs.clean(spark, data_dir), WORKLOAD_CONFIDENCE)
+
+
 def largest_buildings_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return zs.largest_buildings_per_zone(inputs.clean(spark, data_dir), inputs.zones(spark, data_dir), WORKLOAD_CONFIDENCE)
 
