@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonekit.session import materialize
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for links ``a``, ``b``.
@@ -12,11 +14,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     Rounds of two steps move links towards the smallest node seen: each node
     hands its larger neighbours to its smallest one, then its smaller neighbours.
     Links never grow in number, and the rounds grow with the logarithm of the
-    longest path.  Every round is checkpointed.  Nodes without links, and links
+    longest path.  Every round is written to the shared folder.  Nodes without links, and links
     of a node with itself, are not returned.
     """
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    links = links.checkpoint()
+    links = materialize(links)
     seen = None
     while True:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -30,4 +32,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         smallest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(smallest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        links = small.unionByName(smallest.select("a", F.col("low").alias("b"))).distinct().checkpoint()
+        links = materialize(small.unionByName(smallest.select("a", F.col("low").alias("b"))).distinct())
