@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from zonekit.streaming import trace_streams as ts
+from zonekit.streaming.batch_tables import batch_folder
 
 AT = dt.datetime(2024, 5, 1, 12)
 
@@ -18,7 +19,7 @@ def server(request_id):
 
 
 def test_states_after_restarts_repeats_and_a_late_side(spark, tmp_path):
-    far = 5 * ts.IDS_PER_RANGE
+    far = 1 << 60
     deliveries = [
         ([client(1, 9.0), client(2, None), client(3, 9.0), client(4, None)], [server(5), server(far), server(-7)]),
         ([client(1, 9.0), client(far, 9.0)], [server(1), server(2), server(5)]),
@@ -37,5 +38,5 @@ def test_states_after_restarts_repeats_and_a_late_side(spark, tmp_path):
     second = first | {1: "answered", 2: "abandoned", far: "answered"}
     assert states == [first, second, second | {5: "abandoned"}]
     # The last delivery repeats request 1, which is not written again.
-    last = spark.read.schema(ts.TRACES_DDL).parquet(ts.batch_folder(table, 2))
+    last = spark.read.parquet(batch_folder(table, 2))
     assert [row.request_id for row in last.collect()] == [5]

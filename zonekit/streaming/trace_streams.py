@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from zonekit.streaming.batch_tables import batch_folder, read_batches, read_latest, start_batches
+from zonekit.streaming.batch_tables import read_batches, read_latest, start_batches, write_batch
 
 CLIENT_DDL = (
     "request_id bigint, ts timestamp, run_id string, query_type string, zone_id string, zone_b_id string, "
@@ -17,9 +17,6 @@ SIDES_DDL = (
     "request_id bigint, client struct<run_id:string,sent_at:timestamp,latency_ms:double>, "
     "server struct<namespace:string,served_at:timestamp,service_ms:double>"
 )
-TRACES_DDL = f"{SIDES_DDL}, id_range bigint"
-#: Request ids in one partition of a batch.  Ids grow with time, so a batch looks into few of them.
-IDS_PER_RANGE = 1_000_000
 
 REQUEST_TRACES_SQL = """
 WITH client AS (SELECT DISTINCT request_id, run_id, ts AS sent_at, latency_ms FROM request_log),
@@ -52,23 +49,19 @@ def request_trace_stream(
 
     Either side may come first and the other any time later.  A micro-batch writes the
     requests that it adds something to, whole, so the newest row of a request holds all
-    that is known.  Earlier rows are sought only in the ranges of ids that the batch
-    touches.  Repeated rows of a log are identical and add nothing; rows without an id
-    match nothing and are left out.
+    that is known.  Ids tell nothing about time, so each batch scans the ids stored before
+    it, but only rows of its own requests are moved.  Repeated rows of a log are identical
+    and add nothing; rows without an id match nothing and are left out.
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        id_range = F.floor(F.col("request_id") / IDS_PER_RANGE).alias("id_range")
         arrived = batch.where("request_id is not null").groupBy("request_id").agg(F.max("client").alias("client"), F.max("server").alias("server"))
-        arrived = arrived.select("*", id_range)
-        ranges = [row.id_range for row in batch.where("request_id is not null").select(id_range).distinct().collect()]
-        earlier = read_batches(batch.sparkSession, table_dir, TRACES_DDL, before=batch_id).where(F.col("id_range").isin(ranges))
-        known = earlier.groupBy("id_range", "request_id").agg(F.max("client").alias("known_client"), F.max("server").alias("known_server"))
-        joined = arrived.join(known, ["id_range", "request_id"], "left")
+        earlier = read_batches(batch.sparkSession, table_dir, SIDES_DDL, before=batch_id).join(arrived.select("request_id"), "request_id", "left_semi")
+        known = earlier.groupBy("request_id").agg(F.max("client").alias("known_client"), F.max("server").alias("known_server"))
+        joined = arrived.join(known, "request_id", "left")
         new = (F.col("client").isNotNull() & F.col("known_client").isNull()) | (F.col("server").isNotNull() & F.col("known_server").isNull())
         merged = [F.coalesce(f"known_{side}", side).alias(side) for side in ("client", "server")]
-        changed = joined.where(new).select("request_id", *merged, "id_range")
-        changed.hint("rebalance", "id_range").write.mode("overwrite").partitionBy("id_range").parquet(batch_folder(table_dir, batch_id))
+        write_batch(joined.where(new).select("request_id", *merged), table_dir, batch_id)
 
     def log(source: str, ddl: str) -> DataFrame:
         return spark.readStream.schema(ddl).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
@@ -91,7 +84,7 @@ def read_request_traces(spark: SparkSession, table_dir: str) -> DataFrame:
         .when(F.col("server").isNull(), F.when(waited, "no_server_record").otherwise("lost"))
         .otherwise(F.when(waited, "answered").otherwise("abandoned"))
     )
-    traces = read_latest(spark, table_dir, TRACES_DDL, ["id_range", "request_id"])
+    traces = read_latest(spark, table_dir, SIDES_DDL, ["request_id"])
     return traces.select(
         "request_id",
         "client.run_id",
