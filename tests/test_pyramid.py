@@ -7,13 +7,16 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from zonekit.operators import answering, pyramid
+from zonekit.operators import answering, box_steps, pyramid
 
 BOXES = "box_id int, lat_min double, lat_max double, lon_min double, lon_max double"
 BUILDINGS = "latitude double, longitude double, area_in_meters double, confidence double"
 
 
-def test_totals_equal_brute_force(as_table):
+@pytest.mark.parametrize("by_cells", [False, True])
+def test_totals_equal_brute_force(as_table, monkeypatch, by_cells):
+    if by_cells:
+        monkeypatch.setattr(pyramid, "shared_bounds", lambda boxes: None)
     rng = random.Random(4)
     near = lambda: round(rng.gauss(0, 0.3), rng.choice((2, 3, 7)))  # round positions lie on edges of boxes and cells
     buildings = [(near(), near(), rng.choice((None, 0.0, 12.5)), rng.choice((0.2, 0.7, 0.9))) for _ in range(1_500)]
@@ -35,6 +38,27 @@ def test_totals_equal_brute_force(as_table):
     assert got == wanted
 
 
+def test_boxes_with_shared_bounds_never_meet_single_buildings(as_table, monkeypatch):
+    monkeypatch.setattr(pyramid, "edge_cells", lambda spans: pytest.fail("buildings are compared with boxes one by one"))
+    buildings = as_table([(i / 100, i / 100, 2.0, 0.7) for i in range(100)], BUILDINGS)
+    boxes = as_table([(i, i // 10 / 10, 0.9, i % 10 / 10, 0.9) for i in range(100)], BOXES)
+    got = {r.box_id: r.n for r in pyramid.box_totals(buildings, boxes).collect()}
+    assert got == {i: 91 - 10 * max(i // 10, i % 10) for i in range(100)}
+
+
+def test_bounds_are_shared_up_to_a_number_of_pairs(as_table):
+    boxes = as_table([(1, 0.0, 1.0, 5.0, 6.0), (2, 0.0, 2.0, 5.0, 6.0)], BOXES)
+    assert {axis: list(bounds) for axis, bounds in box_steps.shared_bounds(boxes, 6).items()} == {"latitude": [0, 1, 2], "longitude": [5, 6]}
+    assert box_steps.shared_bounds(boxes, 5) is None
+
+
+def test_blocks_fill_a_range_once(spark):
+    ranges = spark.range(40).selectExpr("id AS low").join(spark.range(40).selectExpr("id AS high"), F.expr("low <= high"))
+    for row in ranges.select("*", box_steps.blocks(F.col("low"), F.col("high"), 40).alias("parts")).collect():
+        numbers = [n for part in row.parts for n in range(part.block << part.level, (part.block + 1) << part.level)]
+        assert sorted(numbers) == list(range(row.low, row.high + 1))
+
+
 def test_cells_of_a_box_are_bounded_and_join_without_gaps(as_table):
     boxes = [(i, -1.0, -1.0 + 3.0**-i, 30.0, 30.0 + 2.0**-i) for i in range(12)]
     spans = pyramid._spans(as_table(boxes, BOXES))

@@ -18,6 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonekit.operators.box_steps import shared_bounds, step_totals
 from zonekit.operators.spatial import BROADCAST_CELL_ROWS, axis_level, inside, on_grid
 from zonekit.session import materialize
 
@@ -103,13 +104,22 @@ def box_totals(buildings: DataFrame, boxes: DataFrame) -> DataFrame:
 
     ``boxes`` holds ``box_id`` and the four bounds, all inclusive.  The fewer different
     confidences there are, the smaller the cells' totals: round them down to the steps
-    that matter first (see ``floor_to``).  Boxes without buildings give no rows.
+    that matter first (see ``floor_to``).  Boxes without buildings give no rows.  Boxes
+    that share few bounds are summed by the steps between these (see ``box_steps``).
     """
-    spans = materialize(_spans(boxes))
-    levels = sorted(row.level for row in spans.select("level").distinct().collect()) or [0]  # at most 41
     counted = buildings.select(
         "latitude", "longitude", "confidence", F.lit(1).alias("n"), F.col("area_in_meters").alias("area_sum"), F.col("area_in_meters").isNotNull().cast("int").alias("area_n")
     )
+    bounds = shared_bounds(boxes)
+    if bounds is not None:
+        return step_totals(counted, boxes, bounds, _totals())
+    return cell_totals(counted, boxes)
+
+
+def cell_totals(counted: DataFrame, boxes: DataFrame) -> DataFrame:
+    """``box_totals`` by cells, for boxes with any bounds; ``counted`` holds the values of each building."""
+    spans = materialize(_spans(boxes))
+    levels = sorted(row.level for row in spans.select("level").distinct().collect()) or [0]  # at most 41
     finest = counted.groupBy(*_cell(levels[0]), "confidence").agg(*_totals())
     more = F.explode(F.sequence(F.lit(0), F.lit(levels[-1] - levels[0] + COARSER))).alias("more")
     sizes = finest.select("*", more).withColumns({c: F.expr(f"shiftright({c}, more)") for c in ("cy", "cx")})
