@@ -46,6 +46,20 @@ def test_boxes_with_shared_bounds_never_meet_single_buildings(as_table, monkeypa
     assert got == {i: 91 - 10 * max(i // 10, i % 10) for i in range(100)}
 
 
+def test_boxes_take_their_totals_from_the_corners_of_grids(as_table, monkeypatch):
+    buildings = as_table([(i % 7 / 10, i % 11 / 10, 1e12 if i == 5 else 0.1, i % 3 / 10) for i in range(300)], BUILDINGS)
+    boxes = as_table([(i, i % 5 / 10, 0.4 + i % 3 / 10, i % 7 / 10, 0.8) for i in range(60)], BOXES)
+    found = lambda: {(r.box_id, r.confidence): (r.n, r.area_n, pytest.approx(r.area_sum, rel=1e-12)) for r in pyramid.box_totals(buildings, boxes).collect()}
+    with monkeypatch.context() as patch:
+        patch.setattr(box_steps, "MAX_GRIDS", 0)
+        by_blocks = found()
+    monkeypatch.setattr(box_steps, "GRID_BOXES", 7)
+    monkeypatch.setattr(box_steps, "blocks", lambda *_: pytest.fail("boxes are put together from blocks"))
+    assert len(by_blocks) > 100
+    got = {(r.box_id, r.confidence): (r.n, r.area_n, r.area_sum) for r in pyramid.box_totals(buildings, boxes).collect()}
+    assert got == by_blocks
+
+
 def test_bounds_are_shared_up_to_a_number_of_pairs(as_table):
     boxes = as_table([(1, 0.0, 1.0, 5.0, 6.0), (2, 0.0, 2.0, 5.0, 6.0)], BOXES)
     assert {axis: list(bounds) for axis, bounds in box_steps.shared_bounds(boxes, 6).items()} == {"latitude": [0, 1, 2], "longitude": [5, 6]}
@@ -79,6 +93,13 @@ def test_confidences_are_rounded_down(as_table, cuts):
         assert row.cut == max((c for c in cuts if c <= row.v), default=None)
 
 
+def test_summed_areas_do_not_depend_on_the_order_of_buildings(as_table):
+    rows = [(i % 10 / 10, i % 9 / 10, i * 0.1003, i % 10 / 10) for i in range(900)]
+    zones = as_table([("a", 0.1, 0.8, 0.1, 0.7)], "zone_id string, lat_min double, lat_max double, lon_min double, lon_max double")
+    one, other = (sorted(answering.zone_responses(as_table(order, BUILDINGS), zones, 0.2, 5).collect()) for order in (rows, rows[::-1]))
+    assert one == other
+
+
 def test_answers_do_not_depend_on_rounding(as_table, monkeypatch):
     rng = random.Random(6)
     buildings = as_table([(rng.random(), rng.random(), 8.0, rng.choice((0.0, 0.6, 0.7, 1.0, 1.2, rng.random()))) for _ in range(600)], BUILDINGS)

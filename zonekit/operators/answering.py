@@ -24,6 +24,8 @@ from zonekit.session import materialize
 
 _BOUNDS = ("lat_min", "lat_max", "lon_min", "lon_max")
 _JSON_OPTIONS = {"ignoreNullFields": "false"}
+#: Decimals of summed areas in m²; further ones depend on the order in which areas are added.
+AREA_DECIMALS = 6
 #: With more thresholds and bucket edges than this, confidences stay as they are.
 MAX_CUTS = 250
 
@@ -73,26 +75,27 @@ def task_stats(buildings: DataFrame, questions: DataFrame) -> DataFrame:
         rounded = floor_to(F.col("confidence"), cuts)
         buildings = buildings.withColumn("confidence", rounded).where(F.col("confidence").isNotNull())
     totals = box_totals(buildings, boxes.select("box_id", *[F.col("box")[b].alias(b) for b in _BOUNDS]))
-    placed = tasks.join(boxes, tasks["_task.box"] == boxes["box"]).select("_task", "box_id")
-    kind = F.col("_task.kind")
-    param = F.col("_task.param")
+    placed = tasks.join(boxes, tasks["_task.box"] == boxes["box"]).select("box_id", "_task.kind", "_task.param")
+    kind = F.col("kind")
+    param = F.col("param")
     members = totals.join(placed, "box_id").where(
         ((kind == "t") & (F.col("confidence") >= param)) | ((kind == "h") & (F.col("confidence") >= 0))
     )
     bucket = F.when(kind == "h", bucket_of(F.col("confidence"), param.cast("int")))
-    per_bucket = members.groupBy("_task", bucket.alias("bucket")).agg(
-        F.sum("n").alias("n"), F.sum("area_sum").alias("area_sum"), F.sum("area_n").alias("area_n")
-    )
-    return per_bucket.groupBy("_task").agg(
-        F.sum("n").alias("n"),
-        F.sum("area_sum").alias("area_sum"),
-        F.sum("area_n").alias("area_n"),
-        F.map_from_entries(
-            F.filter(F.collect_list(F.struct("bucket", "n")), lambda e: e["bucket"].isNotNull())
-        ).alias("counts"),
+    # A box stands for its number until the end: numbers are quick to group by.
+    per_bucket = materialize(members.groupBy("box_id", "kind", "param", bucket.alias("bucket")).agg(*_sums()))
+    counts = F.map_from_entries(F.filter(F.collect_list(F.struct("bucket", "n")), lambda e: e["bucket"].isNotNull())).alias("counts")
+    histograms = per_bucket.where(kind == "h").groupBy("box_id", "kind", "param").agg(*_sums(), counts)
+    per_task = per_bucket.where(kind == "t").drop("bucket").unionByName(histograms, allowMissingColumns=True)
+    return per_task.join(boxes, "box_id").select(
+        F.struct("box", "kind", "param").alias("_task"), "n", F.round("area_sum", AREA_DECIMALS).alias("area_sum"), "area_n", "counts"
     )
 
 
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("n", "area_sum", "area_n")]
+
+
 def _area(box: Column) -> Column:
     return box_area_km2(box["lat_min"], box["lat_max"], box["lon_min"], box["lon_max"])
 
