@@ -6,7 +6,9 @@ import random
 import time
 import tracemalloc
 
-from zonekit.llm.page_text import main_text, own_text, page_lines, shared_lines
+import pyarrow as pa
+
+from zonekit.llm.page_text import _packed, _texts, main_text, own_text, page_lines, shared_lines
 
 DDL = "page_id long, url string, html string, version int"
 
@@ -124,3 +126,10 @@ def test_longest_common_subsequence():
         shared = [a[i] for i in sorted(shared_lines(a, b))]
         rest = iter(b)
         assert len(shared) == table[-1][-1] and all(x in rest for x in shared)
+
+
+def test_pages_move_packed_and_unchanged():
+    pages = pa.array([None, "", "<article><p>Zürich &amp; 東京 😀</article>", "<article>" + "<p>One more line of text" * 200 + "</article>"])
+    packed = _packed(pages)
+    assert _texts(packed, pa.array([None] * 4, pa.list_(pa.int64()))).to_pylist() == [own_text(page, []) for page in pages.to_pylist()]
+    assert len(packed[3].as_py()) < len(pages[3].as_py()) / 10

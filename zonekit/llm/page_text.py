@@ -11,6 +11,7 @@ forms or adverts are not text even if no other page has them.
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from html import unescape
@@ -289,8 +290,15 @@ def _seen(pages: pa.Array) -> pa.Array:
     return pa.array([{"look": page_look(lines), "codes": line_codes(lines)} for lines in found], _SEEN)
 
 
+def _packed(pages: pa.Array) -> pa.Array:
+    """Each page compressed, as it moves to its neighbour's codes."""
+    return pa.array([zlib.compress((page.as_py() or "").encode(), 1) for page in pages], pa.binary())
+
+
 def _texts(pages: pa.Array, others: pa.Array) -> pa.Array:
-    return pa.array([own_text(page.as_py(), other.as_py() or []) for page, other in zip(pages, others, strict=True)], pa.string())
+    """The texts of packed pages."""
+    texts = [own_text(zlib.decompress(page.as_py()).decode(), other.as_py() or []) for page, other in zip(pages, others, strict=True)]
+    return pa.array(texts, pa.string())
 
 
 def nearest_pages(pages: DataFrame) -> DataFrame:
@@ -327,5 +335,6 @@ def main_text(pages: DataFrame) -> DataFrame:
     version = F.xxhash64("url", "html")
     texts = pages.select("page_id", "url", "html", version.alias("version"))
     near = nearest_pages(texts).select(F.col("page_id").alias("_page"), F.col("version").alias("_version"), "other")
-    joined = texts.join(near, F.col("page_id").eqNullSafe(F.col("_page")) & (F.col("version") == F.col("_version")), "left")
+    packed = texts.withColumn("html", arrow_column(_packed, pa.binary())("html"))
+    joined = packed.join(near, F.col("page_id").eqNullSafe(F.col("_page")) & (F.col("version") == F.col("_version")), "left")
     return joined.select("page_id", "url", arrow_column(_texts, pa.string())("html", "other").alias("text"))
