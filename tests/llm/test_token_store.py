@@ -68,3 +68,15 @@ def test_encoder_equals_the_library_on_odd_texts(tokenizer_file, monkeypatch):
     library = Tokenizer.from_file(tokenizer_file)
     wanted = [[*library.encode(text, add_special_tokens=False).ids, END_ID] for text in texts * 2]
     assert [np.frombuffer(ids, encoder.kind).tolist() for ids in encoder.encode(texts * 2)] == wanted
+
+
+def test_encoder_remembers_what_it_used_lately(tokenizer_file, monkeypatch):
+    monkeypatch.setattr(token_store, "REMEMBERED", 4)
+    with open(tokenizer_file, encoding="utf-8") as file:
+        encoder = token_store.ChunkEncoder(file.read(), END_ID)
+    encoder.encode(["one two three"])
+    encoder.encode(["four five"])
+    learn, asked = encoder._learn, []
+    monkeypatch.setattr(encoder, "_learn", lambda chunks: (asked.append(set(chunks)), learn(chunks)))
+    encoder.encode(["one six"])
+    assert asked == [{"six"}]

@@ -28,15 +28,16 @@ import regex
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from zonekit.llm.word_bpe import SEPARATORS, WORD_END
 from zonekit.session import new_output_dir
 
-#: Chunks of text between white space whose ids a worker remembers.
-REMEMBERED = 400_000
-#: A word of Latin letters and the marks after it: always two separate pieces.
-WORD = re.compile("([a-zà-öø-ÿ]+)([.,;:!?]*)")
+#: Chunks of text between white space after which a worker begins to forget those that it used longest ago.
+REMEMBERED = 250_000
+#: A word of Latin letters and the marks after it: always two separate pieces.  Apostrophes can join
+#: letters, and special tokens begin with ``<``.
+WORD = re.compile(r"([a-zà-öø-ÿ]+)([!-&(-/:;=-@\[-`{-~]*)")
 #: Characters of text that are encoded together.
 GROUP_CHARS = 1_000_000
 #: Keys in one part of the index, on average.
@@ -70,7 +71,16 @@ class ChunkEncoder:
         self.last[[number for token, number in vocabulary.items() if token.endswith(WORD_END)]] = True
         #: How special tokens begin, whose case counts.
         self.special = os.path.commonprefix([token.content for token in self.tokenizer.get_added_tokens_decoder().values()])
+        #: For lower-case words of Latin letters, which normalizing leaves as they are and spaces tell apart.
+        self.words = Tokenizer.from_str(definition)
+        self.words.no_truncation()
+        self.words.no_padding()
+        self.words.normalizer = None
+        self.words.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text and the end id, as stored; a null text counts as empty."""
@@ -95,11 +105,18 @@ class ChunkEncoder:
     def _encode_group(self, texts: list[list[str]]) -> list[bytes]:
         chunks = set().union(*texts)
         if len(self.known) + len(chunks) > REMEMBERED:
-            self.known = {chunk: self.known[chunk] for chunk in chunks.intersection(self.known)}
-        self._learn(chunks.difference(self.known))
+            self.known, self.older = {}, self.known
+        self._learn(self._unknown(chunks))
         known = self.known.__getitem__
         return [b"".join(map(known, chunks)) + self.end for chunks in texts]
 
+    def _unknown(self, chunks: set[str]) -> set[str]:
+        """Those of ``chunks`` that must be encoded; ids of chunks used before are kept for longer."""
+        new = chunks.difference(self.known)
+        again = self.older.keys() & new
+        self.known.update(zip(again, map(self.older.__getitem__, again), strict=True))
+        return new.difference(again)
+
     def _learn(self, chunks: set[str]) -> None:
         known, words, others, ended = self.known, set(), set(), []
         for chunk in chunks:
@@ -112,12 +129,12 @@ class ChunkEncoder:
             if marks:
                 others.add(marks)
                 ended.append((chunk, word, marks))
-        words = list(words.difference(known))
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.int64)
+        words = list(self._unknown(words))
+        ids = np.array(self.words.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.int64)
         cuts = ((np.flatnonzero(self.last[ids]) + 1) * self.kind.itemsize).tolist()
         raw = ids.astype(self.kind).tobytes()
         known.update(zip(words, [raw[low:high] for low, high in zip([0, *cuts], cuts)], strict=True))
-        others = list(others.difference(known))
+        others = list(self._unknown(others))
         for chunk, encoding in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
             known[chunk] = np.array(encoding.ids, self.kind).tobytes()
         known.update((chunk, known[word] + known[marks]) for chunk, word, marks in ended)
