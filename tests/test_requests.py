@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -141,3 +142,10 @@ def test_approx_distinct_within_five_percent(spark, sf001):
     for r in request_jobs.approx_distinct_questions(spark, sf001).collect():
         assert abs(r.distinct_questions - exact[r.query_type]) <= 0.05 * exact[r.query_type]
         assert r.distinct_questions <= r.requests
+
+
+def test_typing_is_short_enough_to_be_compiled(as_table, capsys):
+    ddl = "request_id bigint, ts timestamp, query_type string, params map<string,string>"
+    rq.type_requests(as_table([], ddl)).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # bytes of code above which the JVM only interprets a method

@@ -64,7 +64,7 @@ def first_arrivals(batch: DataFrame, ledger_dir: str, ddl: str, batch_id: int, n
         day = F.coalesce(F.to_date("ts"), F.lit(dt.date(1970, 1, 1)))
         arrived = F.lit(now or dt.datetime.now(dt.timezone.utc))
         rows = batch.dropDuplicates(["request_id"]).withColumns({"arrived_at": arrived, "day": day})
-        days = [row.day for row in rows.select("day").distinct().collect()]
+        days = [row.day for row in batch.select(day.alias("day")).distinct().collect()]
         seen = read_batches(spark, ledger_dir, schema, before=batch_id).where(F.col("day").isin(days)).select("day", "request_id")
         new = rows.join(seen, ["day", "request_id"], "left_anti").select(*batch.columns, "arrived_at", "day")
         new.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(folder)
